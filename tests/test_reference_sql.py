@@ -1,0 +1,19 @@
+"""Each deterministic job equals its DuckDB statement, on a regular and on an odd table set."""
+
+import pytest
+
+from roadtime.plans import reference_sql, reference_sql_names
+from roadtime.plans.catalog import JOBS
+from tests.helpers import assert_same_rows
+
+NAMES = reference_sql_names()
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql(spark, sf_medium, name):
+    assert_same_rows(JOBS[name](spark, sf_medium), reference_sql(name), sf_medium)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    assert_same_rows(JOBS[name](spark, odd_dir), reference_sql(name), odd_dir)
