@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadtime.plans import traffic
+from roadtime.plans import quality, traffic
 
 JOBS = {
     "link_window_travel_times": traffic.link_window_travel_times,
@@ -23,4 +23,18 @@ JOBS = {
     "link_traffic_summary": traffic.link_traffic_summary,
     "multi_duration_window_aggregate": traffic.multi_duration_window_aggregate,
     "congestion_ratios": traffic.congestion_ratios,
+    "validate_traversals": quality.validate_traversals,
+    "validate_road_links": quality.validate_road_links,
+    "dedup_traversals": quality.dedup_traversals,
+    "null_audit": quality.null_audit,
+    "single_link_rows": quality.single_link_rows,
+    "orphan_traversals": quality.orphan_traversals,
+    "busy_links": quality.busy_links,
+    "cohort_ids": quality.cohort_ids,
+    "cohort_coverage": quality.cohort_coverage,
+    "hourly_raw_rows": quality.hourly_raw_rows,
+    "hourly_averages_typed": quality.hourly_averages_typed,
+    "hourly_calibration_gap": quality.hourly_calibration_gap,
+    "approx_travel_time_quantiles": quality.approx_travel_time_quantiles,
+    "approx_distinct_vehicles": quality.approx_distinct_vehicles,
 }
