@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadtime.plans import quality, traffic
+from roadtime.plans import network, quality, traffic
 
 JOBS = {
     "link_window_travel_times": traffic.link_window_travel_times,
@@ -37,4 +37,10 @@ JOBS = {
     "hourly_calibration_gap": quality.hourly_calibration_gap,
     "approx_travel_time_quantiles": quality.approx_travel_time_quantiles,
     "approx_distinct_vehicles": quality.approx_distinct_vehicles,
+    "node_degrees": network.node_degrees,
+    "link_neighbours": network.link_neighbours,
+    "neighbour_attribute_stats": network.neighbour_attribute_stats,
+    "neighbour_reach_counts": network.neighbour_reach_counts,
+    "dead_end_links": network.dead_end_links,
+    "link_metadata_job": network.link_metadata_job,
 }

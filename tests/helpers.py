@@ -54,13 +54,33 @@ def duckdb_rows(sql: str, tables_dir: str):
     return cols, cur.fetchall()
 
 
+def _coarse(v):
+    if isinstance(v, float) and not math.isnan(v) and not math.isinf(v):
+        return float(f"{v:.5g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((x is None, repr(type(x)), repr(_coarse(x))) for x in row)
+
+
 def assert_same_rows(df, sql: str, tables_dir: str):
+    """The DataFrame holds the same rows as the statement, doubles compared
+    with a relative tolerance of 1e-7."""
     cols, expected = duckdb_rows(sql, tables_dir)
     assert list(df.columns) == cols, (df.columns, cols)
-    got = normalized_rows(tuple(r) for r in df.collect())
-    want = normalized_rows(expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")
+    got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
+    want = sorted((tuple(_norm(x) for x in r) for r in expected), key=_sort_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, f"{len(bad)} rows differ, e.g. {str(bad[:2])[:2000]}"
