@@ -1,0 +1,183 @@
+"""Neighbour occupancy by time bucket with a broadcast neighbour index.
+
+The work is partitioned by time, not by link: every task receives one time
+bucket's probes (link, enter time), the occupancy events of that bucket and
+the carry-in of each link (rows still on it at the bucket's start). The
+neighbour lists of the network are broadcast as compact arrays, so the
+per-probe fan-out over neighbours happens inside the task in vectorised
+NumPy and is never shuffled. A link with a large share of the traffic is
+spread over all buckets like any other link.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadtime.schema import DIRECTIONS, STATS
+
+N_STATS = len(STATS)
+
+
+def ship_by_value(module) -> None:
+    """Send this module's functions to the Python workers with the job, so
+    workers need no installed copy of the package."""
+    cloudpickle.register_pickle_by_value(module)
+
+
+def build_neighbour_index(link: np.ndarray, code: np.ndarray, nbr: np.ndarray, levels: int) -> dict:
+    """Compact arrays from (link_id, code, neighbour_id) columns.
+
+    ``code`` = direction index * levels + level - 1. Per link the neighbours
+    are stored sorted by code, so each (link, code) group is contiguous.
+    """
+    link = np.asarray(link, dtype=np.int64)
+    code = np.asarray(code, dtype=np.int64)
+    nbr = np.asarray(nbr, dtype=np.int64)
+    order = np.lexsort((nbr, code, link))
+    link, code, nbr = link[order], code[order], nbr[order]
+    all_ids = np.unique(np.concatenate([link, nbr]))
+    owners, counts = np.unique(link, return_counts=True)
+    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+    return {"ids": all_ids, "owners": owners, "offsets": offsets,
+            "nbr": np.searchsorted(all_ids, nbr).astype(np.int64), "code": code.astype(np.int64),
+            "n_codes": len(DIRECTIONS) * levels}
+
+
+def _segment_stats(values: np.ndarray, seg: np.ndarray, n_segments: int) -> np.ndarray:
+    """(n_segments, 6) Total, Min, Max, Median, Avg, Std of ``values`` per
+    segment id (``seg`` non-decreasing); empty segments give zeros."""
+    out = np.zeros((n_segments, N_STATS))
+    if len(values) == 0:
+        return out
+    order = np.lexsort((values, seg))
+    v = values[order]
+    s = seg[order]
+    starts = np.flatnonzero(np.concatenate([[True], s[1:] != s[:-1]]))
+    ids = s[starts]
+    counts = np.diff(np.concatenate([starts, [len(v)]]))
+    total = np.add.reduceat(v, starts)
+    mean = total / counts
+    dev = v - np.repeat(mean, counts)
+    std = np.sqrt(np.add.reduceat(dev * dev, starts) / counts)
+    lo = starts + (counts - 1) // 2
+    hi = starts + counts // 2
+    median = (v[lo] + v[hi]) / 2.0
+    out[ids, 0] = total
+    out[ids, 1] = v[starts]
+    out[ids, 2] = v[starts + counts - 1]
+    out[ids, 3] = median
+    out[ids, 4] = mean
+    out[ids, 5] = std
+    return out
+
+
+def _lookup(sorted_ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of ``values`` in ``sorted_ids`` and whether each is present."""
+    if len(sorted_ids) == 0:
+        return np.zeros(len(values), dtype=np.int64), np.zeros(len(values), dtype=bool)
+    pos = np.minimum(np.searchsorted(sorted_ids, values), len(sorted_ids) - 1)
+    return pos, sorted_ids[pos] == values
+
+
+def _empty_result() -> pd.DataFrame:
+    return pd.DataFrame({"link_id": pd.Series([], dtype="int64"), "t": pd.Series([], dtype="float64"),
+                         "neighbour_veh": pd.Series([], dtype="object")})
+
+
+def bucket_stats(pdf: pd.DataFrame, index: dict, bucket_seconds: float) -> pd.DataFrame:
+    """Neighbour occupancy statistics of every probe of one time bucket.
+
+    ``pdf`` holds rows of three kinds: 0 = event (link_id, time, net),
+    1 = probe (link_id, time), 2 = carry-in (link_id, net).
+    """
+    ids, owners, offsets, n_codes = index["ids"], index["owners"], index["offsets"], index["n_codes"]
+    b0 = float(pdf["b"].iloc[0]) * bucket_seconds
+    kind = pdf["kind"].to_numpy()
+    probes = pdf[kind == 1]
+    p_link = probes["link_id"].to_numpy(dtype=np.int64)
+    p_time = probes["time"].to_numpy(dtype=np.float64)
+    n_probes = len(p_link)
+    if n_probes == 0:
+        return _empty_result()
+
+    # Occupancy at the bucket start, per network link.
+    carry = np.zeros(len(ids))
+    rows = pdf[kind == 2]
+    pos, ok = _lookup(ids, rows["link_id"].to_numpy(dtype=np.int64))
+    np.add.at(carry, pos[ok], rows["net"].to_numpy(dtype=np.float64)[ok])
+
+    # Events of the bucket sorted by (link, time), with running sums per link.
+    rows = pdf[kind == 0]
+    pos, ok = _lookup(ids, rows["link_id"].to_numpy(dtype=np.int64))
+    span = bucket_seconds + 1.0
+    e_idx = pos[ok]
+    e_key = e_idx * span + (rows["time"].to_numpy(dtype=np.float64)[ok] - b0)
+    e_net = rows["net"].to_numpy(dtype=np.float64)[ok]
+    order = np.argsort(e_key, kind="stable")
+    e_idx, e_key, e_net = e_idx[order], e_key[order], e_net[order]
+    run = np.cumsum(e_net)
+    if len(e_idx):
+        group_start = np.flatnonzero(np.concatenate([[True], e_idx[1:] != e_idx[:-1]]))
+        group_len = np.diff(np.concatenate([group_start, [len(e_idx)]]))
+        run = run - np.repeat(run[group_start] - e_net[group_start], group_len)
+
+    # Each probe's neighbours, contiguous per (direction, level) code.
+    o_pos, has = _lookup(owners, p_link)
+    starts = np.where(has, offsets[o_pos], 0)
+    lengths = np.where(has, offsets[np.minimum(o_pos + 1, len(offsets) - 1)] - offsets[o_pos], 0)
+    pair_probe = np.repeat(np.arange(n_probes), lengths)
+    first_pair = np.cumsum(lengths) - lengths
+    pair_pos = np.repeat(starts - first_pair, lengths) + np.arange(int(lengths.sum()))
+    pair_n = index["nbr"][pair_pos]
+    pair_code = index["code"][pair_pos]
+
+    # As-of lookup: the last event of the neighbour at or before the probe time.
+    value = carry[pair_n]
+    if len(e_idx):
+        key = pair_n * span + (p_time[pair_probe] - b0)
+        hit = np.searchsorted(e_key, key, side="right") - 1
+        hit_c = np.maximum(hit, 0)
+        same = (hit >= 0) & (e_idx[hit_c] == pair_n)
+        value = value + np.where(same, run[hit_c], 0.0)
+
+    stats = _segment_stats(value, pair_probe * n_codes + pair_code, n_probes * n_codes)
+    flat = stats.reshape(n_probes, n_codes * N_STATS)
+    return pd.DataFrame({"link_id": p_link, "t": p_time, "neighbour_veh": list(flat)})
+
+
+def neighbour_occupancy_by_bucket(usable: DataFrame, events: DataFrame, neighbour_index: dict, levels: int,
+                                  bucket_seconds: float) -> DataFrame:
+    """(link_id, t, neighbour_veh) for every distinct (link, enter time) of ``usable``."""
+    spark = usable.sparkSession
+    ship_by_value(sys.modules[__name__])
+    bc = spark.sparkContext.broadcast(neighbour_index)
+    B = float(bucket_seconds)
+
+    def bucket(c):
+        return F.floor(F.col(c) / F.lit(B))
+
+    probes = (usable.select("link_id", F.col("enter_time").alias("time")).distinct()
+              .select(bucket("time").alias("b"), F.lit(1).alias("kind"), "link_id", "time",
+                      F.lit(0).cast("long").alias("net")))
+    evs = events.select(bucket("time").alias("b"), F.lit(0).alias("kind"), "link_id", "time", "net")
+    # Rows still on their link at a bucket start: enter < start <= leave, one
+    # carry row per crossed bucket boundary, summed per (link, bucket).
+    first_b = F.floor(F.col("enter_time") / B) + 1
+    last_b = F.floor(F.col("leave_time") / B)
+    crossings = (usable.where(last_b >= first_b)
+                 .select("link_id", F.explode(F.sequence(first_b, last_b)).alias("b")))
+    carry = (crossings.groupBy("b", "link_id").agg(F.count(F.lit(1)).cast("long").alias("net"))
+             .select("b", F.lit(2).alias("kind"), "link_id", F.lit(None).cast("double").alias("time"), "net"))
+    rows = probes.unionByName(evs).unionByName(carry)
+    schema = "link_id long, t double, neighbour_veh array<double>"
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return bucket_stats(pdf, bc.value, B)
+
+    return rows.groupBy("b").applyInPandas(run, schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadtime.plans import network, quality, traffic
+from roadtime.plans import features, network, quality, traffic
 
 JOBS = {
     "link_window_travel_times": traffic.link_window_travel_times,
@@ -43,4 +43,15 @@ JOBS = {
     "neighbour_reach_counts": network.neighbour_reach_counts,
     "dead_end_links": network.dead_end_links,
     "link_metadata_job": network.link_metadata_job,
+    "link_occupancy": features.link_occupancy,
+    "occupancy_peaks": features.occupancy_peaks,
+    "traversal_features_job": features.traversal_features_job,
+    "window_aggregate_job": features.window_aggregate_job,
+    "training_table_job": features.training_table_job,
+    "capped_link_rows": features.capped_link_rows,
+    "cohort_window_rows": features.cohort_window_rows,
+    "split_assignment": features.split_assignment,
+    "feature_vectors": features.feature_vectors,
+    "conform_traversals": features.conform_traversals,
+    "conform_link_metadata": network.conform_link_metadata,
 }
