@@ -1,0 +1,184 @@
+"""One boosted-tree model per link, trained inside grouped Spark tasks.
+
+A link's training rows are its windows, so a group is bounded by the time
+span over the window length, not by the traffic volume. Each group is fitted
+with a small NumPy implementation of MLlib's gradient-boosted regression
+trees for squared loss: the first tree fits the labels with weight 1, every
+later tree fits the negative gradient 2 * (label - prediction) with weight
+``step``; trees grow level by level to ``depth`` on at most ``bins`` candidate
+thresholds per feature, splitting only when the squared-error reduction is
+positive. Importances follow MLlib: per tree, gain * rows summed per feature
+and normalised, then summed over trees and normalised again.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+
+def candidate_thresholds(x: np.ndarray, bins: int) -> np.ndarray:
+    """Split thresholds of one feature: midpoints between distinct values when
+    there are few, otherwise midpoints between distinct quantiles."""
+    values = np.unique(x)
+    if len(values) <= 1:
+        return np.zeros(0)
+    if len(values) > bins:
+        qs = np.quantile(x, np.linspace(0, 1, bins + 1)[1:-1], method="lower")
+        values = np.unique(np.concatenate([qs, [values[-1]]]))
+    return (values[:-1] + values[1:]) / 2.0
+
+
+class RegressionTree:
+    """A depth-limited least-squares regression tree on binned features."""
+
+    def __init__(self, depth: int, min_rows: int = 1):
+        self.depth = depth
+        self.min_rows = min_rows
+        self.nodes: list[dict] = []
+
+    def fit(self, bins_idx: np.ndarray, thresholds: list[np.ndarray], target: np.ndarray) -> "RegressionTree":
+        self.thresholds = thresholds
+        self.nodes = []
+        self._grow(np.arange(len(target)), bins_idx, target, 0)
+        return self
+
+    def _grow(self, rows: np.ndarray, bins_idx: np.ndarray, target: np.ndarray, level: int) -> int:
+        t = target[rows]
+        node = {"value": float(t.mean()), "feature": -1}
+        self.nodes.append(node)
+        me = len(self.nodes) - 1
+        if level >= self.depth or len(rows) < 2 * self.min_rows:
+            return me
+        best = self._best_split(bins_idx[rows], t)
+        if best is None:
+            return me
+        feature, cut, gain = best
+        go_left = bins_idx[rows, feature] <= cut
+        node.update(feature=feature, threshold=float(self.thresholds[feature][cut]), gain=gain, rows=len(rows))
+        node["left"] = self._grow(rows[go_left], bins_idx, target, level + 1)
+        node["right"] = self._grow(rows[~go_left], bins_idx, target, level + 1)
+        return me
+
+    def _best_split(self, b: np.ndarray, t: np.ndarray):
+        n, n_features = b.shape
+        width = max((len(th) + 1 for th in self.thresholds), default=1)
+        flat = b + np.arange(n_features) * width
+        cnt = np.bincount(flat.ravel(), minlength=n_features * width).reshape(n_features, width)
+        tot = np.bincount(flat.ravel(), weights=np.repeat(t, n_features), minlength=n_features * width)
+        tot = tot.reshape(n_features, width)
+        left_n = np.cumsum(cnt, axis=1)[:, :-1]
+        left_s = np.cumsum(tot, axis=1)[:, :-1]
+        right_n = n - left_n
+        right_s = t.sum() - left_s
+        ok = (left_n >= self.min_rows) & (right_n >= self.min_rows)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = left_s ** 2 / left_n + right_s ** 2 / right_n - t.sum() ** 2 / n
+        gain = np.where(ok, gain, -np.inf)
+        if gain.size == 0:
+            return None
+        f, cut = np.unravel_index(np.argmax(gain), gain.shape)
+        best = gain[f, cut]
+        if not np.isfinite(best) or best <= 1e-12 * max(1.0, float((t ** 2).sum())):
+            return None
+        return int(f), int(cut), float(best / n)
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        out = np.empty(len(x))
+        for i, row in enumerate(x):
+            k = 0
+            while self.nodes[k]["feature"] >= 0:
+                node = self.nodes[k]
+                k = node["left"] if row[node["feature"]] <= node["threshold"] else node["right"]
+            out[i] = self.nodes[k]["value"]
+        return out
+
+    def importances(self, n_features: int) -> np.ndarray:
+        imp = np.zeros(n_features)
+        for node in self.nodes:
+            if node["feature"] >= 0:
+                imp[node["feature"]] += node["gain"] * node["rows"]
+        return imp
+
+
+def fit_boosted_trees(x: np.ndarray, y: np.ndarray, rounds: int = 20, depth: int = 5, bins: int = 32,
+                      step: float = 0.1, min_rows: int = 1):
+    """Fit squared-loss boosted trees; returns (trees, weights, importances)."""
+    n_features = x.shape[1]
+    thresholds = [candidate_thresholds(x[:, j], bins) for j in range(n_features)]
+    bins_idx = np.stack([np.searchsorted(th, x[:, j], side="left") for j, th in enumerate(thresholds)], axis=1) \
+        if n_features else np.zeros((len(y), 0), dtype=np.int64)
+    trees, weights = [], []
+    pred = np.zeros(len(y))
+    total_imp = np.zeros(n_features)
+    for m in range(rounds):
+        target = y if m == 0 else 2.0 * (y - pred)
+        tree = RegressionTree(depth, min_rows).fit(bins_idx, thresholds, target)
+        w = 1.0 if m == 0 else step
+        pred = pred + w * tree.predict(x)
+        trees.append(tree)
+        weights.append(w)
+        imp = tree.importances(n_features)
+        if imp.sum() > 0:
+            total_imp += imp / imp.sum()
+    if total_imp.sum() > 0:
+        total_imp = total_imp / total_imp.sum()
+    return trees, weights, total_imp
+
+
+def predict_boosted(trees, weights, x: np.ndarray) -> np.ndarray:
+    out = np.zeros(len(x))
+    for tree, w in zip(trees, weights):
+        out += w * tree.predict(x)
+    return out
+
+
+LINK_MODEL_SCHEMA = ("kind string, link_id long, window_start timestamp, window_end timestamp, "
+                     "travel_time double, Predictedtravel_time double, feature_index int, importance double")
+
+
+def train_one_link(pdf: pd.DataFrame, rounds: int, depth: int, bins: int, step: float) -> pd.DataFrame:
+    """Fit one link's model on its 'train' rows; emit test predictions and
+    positive importances."""
+    train = pdf[pdf["side"] == "train"]
+    test = pdf[pdf["side"] == "test"]
+    link = int(pdf["link_id"].iloc[0])
+    empty = pd.DataFrame({c.split()[0]: [] for c in LINK_MODEL_SCHEMA.split(", ")})
+    if len(train) == 0 or len(test) == 0:
+        return empty
+    x_train = np.stack(train["features"].to_numpy()).astype(np.float64)
+    x_test = np.stack(test["features"].to_numpy()).astype(np.float64)
+    trees, weights, imp = fit_boosted_trees(x_train, train["travel_time"].to_numpy(dtype=np.float64),
+                                            rounds, depth, bins, step)
+    pred = predict_boosted(trees, weights, x_test)
+    preds = pd.DataFrame({"kind": "prediction", "link_id": link, "window_start": test["window_start"].to_numpy(),
+                          "window_end": test["window_end"].to_numpy(),
+                          "travel_time": test["travel_time"].to_numpy(dtype=np.float64),
+                          "Predictedtravel_time": pred, "feature_index": None, "importance": None})
+    nz = np.flatnonzero(imp > 0)
+    imps = pd.DataFrame({"kind": "importance", "link_id": link,
+                         "window_start": pd.Series([pd.NaT] * len(nz), dtype=preds["window_start"].dtype),
+                         "window_end": pd.Series([pd.NaT] * len(nz), dtype=preds["window_end"].dtype),
+                         "travel_time": np.full(len(nz), np.nan), "Predictedtravel_time": np.full(len(nz), np.nan),
+                         "feature_index": nz.astype(np.int32), "importance": imp[nz]})
+    preds["feature_index"] = pd.Series([pd.NA] * len(preds), dtype="Int32")
+    preds["importance"] = np.full(len(preds), np.nan)
+    return pd.concat([preds, imps], ignore_index=True)
+
+
+def train_link_models(rows: DataFrame, rounds: int = 20, depth: int = 5, bins: int = 32,
+                      step: float = 0.1) -> DataFrame:
+    """Per link of ``rows`` (link_id, window_start, window_end, travel_time,
+    features, side): test predictions (kind 'prediction') and positive
+    importances by feature index (kind 'importance')."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return train_one_link(pdf, rounds, depth, bins, step)
+
+    cols = rows.select("link_id", "window_start", "window_end", "travel_time", "features", "side")
+    return cols.groupBy("link_id").applyInPandas(run, LINK_MODEL_SCHEMA)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadtime.plans import features, network, quality, traffic
+from roadtime.plans import features, models, network, quality, traffic
 
 JOBS = {
     "link_window_travel_times": traffic.link_window_travel_times,
@@ -54,4 +54,19 @@ JOBS = {
     "feature_vectors": features.feature_vectors,
     "conform_traversals": features.conform_traversals,
     "conform_link_metadata": network.conform_link_metadata,
+    "network_model_job": models.network_model_job,
+    "network_importances": models.network_importances,
+    "fine_boosted_network_model": models.fine_boosted_network_model,
+    "gain_importances": models.gain_importances,
+    "split_importances": models.split_importances,
+    "network_linear_coefficients": models.network_linear_coefficients,
+    "network_metrics_by_link": models.network_metrics_by_link,
+    "network_error_by_hour": models.network_error_by_hour,
+    "model_comparison": models.model_comparison,
+    "hourly_linear_model_job": models.hourly_linear_model_job,
+    "hourly_boosted_model_job": models.hourly_boosted_model_job,
+    "normalized_hourly_model": models.normalized_hourly_model,
+    "link_models_job": models.link_models_job,
+    "link_model_predictions": models.link_model_predictions,
+    "link_model_importances": models.link_model_importances,
 }
