@@ -41,12 +41,9 @@ def build_neighbour_index(link: np.ndarray, code: np.ndarray, nbr: np.ndarray, l
     nbr = np.asarray(nbr, dtype=np.int64)
     order = np.lexsort((nbr, code, link))
     link, code, nbr = link[order], code[order], nbr[order]
-    all_ids = np.unique(np.concatenate([link, nbr]))
     owners, counts = np.unique(link, return_counts=True)
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
-    return {"ids": all_ids, "owners": owners, "offsets": offsets,
-            "nbr": np.searchsorted(all_ids, nbr).astype(np.int64), "code": code.astype(np.int64),
-            "n_codes": len(DIRECTIONS) * levels}
+    return {"owners": owners, "offsets": offsets, "nbr_ids": nbr, "code": code, "n_codes": len(DIRECTIONS) * levels}
 
 
 def _segment_stats(values: np.ndarray, seg: np.ndarray, n_segments: int) -> np.ndarray:
@@ -55,7 +52,12 @@ def _segment_stats(values: np.ndarray, seg: np.ndarray, n_segments: int) -> np.n
     out = np.zeros((n_segments, N_STATS))
     if len(values) == 0:
         return out
-    order = np.lexsort((values, seg))
+    if len(values) and np.all(values == np.floor(values)) and values.min() >= 0:
+        # Occupancy counts are whole numbers: one integer key sorts by (segment, value).
+        key = seg.astype(np.int64) * (int(values.max()) + 1) + values.astype(np.int64)
+        order = np.argsort(key, kind="stable")
+    else:
+        order = np.lexsort((values, seg))
     v = values[order]
     s = seg[order]
     starts = np.flatnonzero(np.concatenate([[True], s[1:] != s[:-1]]))
@@ -87,16 +89,18 @@ def _lookup(sorted_ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.
 
 def _empty_result() -> pd.DataFrame:
     return pd.DataFrame({"link_id": pd.Series([], dtype="int64"), "t": pd.Series([], dtype="float64"),
+                         "occupied": pd.Series([], dtype="float64"),
                          "neighbour_veh": pd.Series([], dtype="object")})
 
 
 def bucket_stats(pdf: pd.DataFrame, index: dict, bucket_seconds: float) -> pd.DataFrame:
-    """Neighbour occupancy statistics of every probe of one time bucket.
+    """Own occupancy and neighbour occupancy statistics of every probe of one time bucket.
 
     ``pdf`` holds rows of three kinds: 0 = event (link_id, time, net),
-    1 = probe (link_id, time), 2 = carry-in (link_id, net).
+    1 = probe (link_id, time), 2 = carry-in (link_id, net). ``occupied`` is
+    the number of rows on the probe's own link with enter <= t < leave.
     """
-    ids, owners, offsets, n_codes = index["ids"], index["owners"], index["offsets"], index["n_codes"]
+    owners, offsets, n_codes = index["owners"], index["offsets"], index["n_codes"]
     b0 = float(pdf["b"].iloc[0]) * bucket_seconds
     kind = pdf["kind"].to_numpy()
     probes = pdf[kind == 1]
@@ -105,28 +109,42 @@ def bucket_stats(pdf: pd.DataFrame, index: dict, bucket_seconds: float) -> pd.Da
     n_probes = len(p_link)
     if n_probes == 0:
         return _empty_result()
-
-    # Occupancy at the bucket start, per network link.
-    carry = np.zeros(len(ids))
-    rows = pdf[kind == 2]
-    pos, ok = _lookup(ids, rows["link_id"].to_numpy(dtype=np.int64))
-    np.add.at(carry, pos[ok], rows["net"].to_numpy(dtype=np.float64)[ok])
-
-    # Events of the bucket sorted by (link, time), with running sums per link.
-    rows = pdf[kind == 0]
-    pos, ok = _lookup(ids, rows["link_id"].to_numpy(dtype=np.int64))
+    events = pdf[kind == 0]
+    carries = pdf[kind == 2]
+    e_link = events["link_id"].to_numpy(dtype=np.int64)
+    c_link = carries["link_id"].to_numpy(dtype=np.int64)
+    # Links with any activity in this bucket; every other link is empty here.
+    active = np.unique(np.concatenate([e_link, c_link]))
+    carry = np.zeros(len(active))
+    pos, _ = _lookup(active, c_link)
+    np.add.at(carry, pos, carries["net"].to_numpy(dtype=np.float64))
+
+    # Events sorted by (link, time), with running sums per link.
     span = bucket_seconds + 1.0
-    e_idx = pos[ok]
-    e_key = e_idx * span + (rows["time"].to_numpy(dtype=np.float64)[ok] - b0)
-    e_net = rows["net"].to_numpy(dtype=np.float64)[ok]
+    e_pos, _ = _lookup(active, e_link)
+    e_key = e_pos * span + (events["time"].to_numpy(dtype=np.float64) - b0)
+    e_net = events["net"].to_numpy(dtype=np.float64)
     order = np.argsort(e_key, kind="stable")
-    e_idx, e_key, e_net = e_idx[order], e_key[order], e_net[order]
+    e_pos, e_key, e_net = e_pos[order], e_key[order], e_net[order]
     run = np.cumsum(e_net)
-    if len(e_idx):
-        group_start = np.flatnonzero(np.concatenate([[True], e_idx[1:] != e_idx[:-1]]))
-        group_len = np.diff(np.concatenate([group_start, [len(e_idx)]]))
+    if len(e_pos):
+        group_start = np.flatnonzero(np.concatenate([[True], e_pos[1:] != e_pos[:-1]]))
+        group_len = np.diff(np.concatenate([group_start, [len(e_pos)]]))
         run = run - np.repeat(run[group_start] - e_net[group_start], group_len)
 
+    def occupancy(links: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """Rows on each link at each time: carry-in plus the as-of running sum."""
+        at, present = _lookup(active, links)
+        value = np.where(present, carry[at], 0.0)
+        if len(e_pos):
+            hit = np.searchsorted(e_key, at * span + (times - b0), side="right") - 1
+            hit_c = np.maximum(hit, 0)
+            same = present & (hit >= 0) & (e_pos[hit_c] == at)
+            value = value + np.where(same, run[hit_c], 0.0)
+        return value
+
+    own = occupancy(p_link, p_time)
+
     # Each probe's neighbours, contiguous per (direction, level) code.
     o_pos, has = _lookup(owners, p_link)
     starts = np.where(has, offsets[o_pos], 0)
@@ -134,26 +152,15 @@ def bucket_stats(pdf: pd.DataFrame, index: dict, bucket_seconds: float) -> pd.Da
     pair_probe = np.repeat(np.arange(n_probes), lengths)
     first_pair = np.cumsum(lengths) - lengths
     pair_pos = np.repeat(starts - first_pair, lengths) + np.arange(int(lengths.sum()))
-    pair_n = index["nbr"][pair_pos]
-    pair_code = index["code"][pair_pos]
-
-    # As-of lookup: the last event of the neighbour at or before the probe time.
-    value = carry[pair_n]
-    if len(e_idx):
-        key = pair_n * span + (p_time[pair_probe] - b0)
-        hit = np.searchsorted(e_key, key, side="right") - 1
-        hit_c = np.maximum(hit, 0)
-        same = (hit >= 0) & (e_idx[hit_c] == pair_n)
-        value = value + np.where(same, run[hit_c], 0.0)
-
-    stats = _segment_stats(value, pair_probe * n_codes + pair_code, n_probes * n_codes)
+    value = occupancy(index["nbr_ids"][pair_pos], p_time[pair_probe])
+    stats = _segment_stats(value, pair_probe * n_codes + index["code"][pair_pos], n_probes * n_codes)
     flat = stats.reshape(n_probes, n_codes * N_STATS)
-    return pd.DataFrame({"link_id": p_link, "t": p_time, "neighbour_veh": list(flat)})
+    return pd.DataFrame({"link_id": p_link, "t": p_time, "occupied": own, "neighbour_veh": list(flat)})
 
 
 def neighbour_occupancy_by_bucket(usable: DataFrame, events: DataFrame, neighbour_index: dict, levels: int,
                                   bucket_seconds: float) -> DataFrame:
-    """(link_id, t, neighbour_veh) for every distinct (link, enter time) of ``usable``."""
+    """(link_id, t, occupied, neighbour_veh) for every distinct (link, enter time) of ``usable``."""
     spark = usable.sparkSession
     ship_by_value(sys.modules[__name__])
     bc = spark.sparkContext.broadcast(neighbour_index)
@@ -175,7 +182,7 @@ def neighbour_occupancy_by_bucket(usable: DataFrame, events: DataFrame, neighbou
     carry = (crossings.groupBy("b", "link_id").agg(F.count(F.lit(1)).cast("long").alias("net"))
              .select("b", F.lit(2).alias("kind"), "link_id", F.lit(None).cast("double").alias("time"), "net"))
     rows = probes.unionByName(evs).unionByName(carry)
-    schema = "link_id long, t double, neighbour_veh array<double>"
+    schema = "link_id long, t double, occupied double, neighbour_veh array<double>"
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return bucket_stats(pdf, bc.value, B)

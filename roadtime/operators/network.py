@@ -176,7 +176,7 @@ def fill_zero(c: F.Column) -> F.Column:
     return F.coalesce(F.nanvl(c, F.lit(0.0)), F.lit(0.0))
 
 
-def link_metadata(links: DataFrame, levels: int = DEFAULT_LEVELS) -> DataFrame:
+def link_metadata(links: DataFrame, levels: int = DEFAULT_LEVELS, neighbours: DataFrame | None = None) -> DataFrame:
     """One row per link: own attributes, end-node degrees, the neighbour
     statistics as one ordered array (direction, attribute, level, statistic)
     and the per-level out/in flow-capacity ratios, every NULL or NaN number
@@ -186,9 +186,9 @@ def link_metadata(links: DataFrame, levels: int = DEFAULT_LEVELS) -> DataFrame:
     one array per link (a bounded group of 50 entries) instead of a pivot, so
     the plan stays narrow.
     """
-    links = cut_lineage(links.select("link_id", "from_node", "to_node", "length", "capacity",
-                                     "flow_capacity", "lanes", "free_speed"))
-    nbrs = link_neighbours(links, levels)
+    links = links.select("link_id", "from_node", "to_node", "length", "capacity",
+                         "flow_capacity", "lanes", "free_speed")
+    nbrs = link_neighbours(links, levels) if neighbours is None else neighbours
     long = neighbour_attribute_stats(links, nbrs, levels)
     slot = _stat_slot(F.col("direction"), F.col("attribute"), F.col("level"), levels)
     entries = long.select("link_id", F.struct(slot.alias("slot"),

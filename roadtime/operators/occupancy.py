@@ -200,15 +200,31 @@ def neighbour_occupancy_sweep(usable: DataFrame, neighbours: DataFrame, levels:
 
 
 def traversal_features(traversals: DataFrame, neighbours: DataFrame, levels: int = DEFAULT_LEVELS,
-                       bucket_seconds: int | float = DEFAULT_BUCKET_SECONDS, method: str = "auto") -> DataFrame:
+                       bucket_seconds: int | float | None = None, method: str = "auto") -> DataFrame:
     """Usable rows with vehicles_on_road and neighbour_veh (6 statistics per
-    direction and level of the neighbours' occupancy at the row's enter time)."""
+    direction and level of the neighbours' occupancy at the row's enter time).
+
+    With the broadcast method one time-bucket pass yields both the own-link
+    count and the neighbour statistics of every (link, enter time); rows then
+    pick them up with one equi-join on (link_id, enter_time).
+    """
     usable = usable_traversals(traversals)
-    own = link_occupancy(traversals, bucket_seconds)
-    nbr = neighbour_occupancy_stats(usable, neighbours, levels,
-                                    None if method != "sweep" else bucket_seconds, method)
+    if method == "auto":
+        method = "broadcast" if neighbours.count() <= MAX_BROADCAST_PAIRS else "sweep"
+    if method == "broadcast":
+        per_probe = neighbour_occupancy_stats(usable, neighbours, levels, bucket_seconds, "broadcast")
+        joined = usable.join(per_probe, (usable["link_id"] == per_probe["link_id"])
+                             & (usable["enter_time"] == per_probe["t"]), "inner")
+        own = F.when(usable["enter_time"] < usable["leave_time"], 1).otherwise(0)
+        return joined.select(*[usable[c] for c in _TRAVERSAL_COLUMNS],
+                             (per_probe["occupied"] - own).cast("double").alias("vehicles_on_road"),
+                             per_probe["neighbour_veh"])
+    seconds = DEFAULT_BUCKET_SECONDS if bucket_seconds is None else bucket_seconds
+    own_rows = link_occupancy(traversals, seconds)
+    nbr = neighbour_occupancy_stats(usable, neighbours, levels, seconds, "sweep")
     n_values = len(DIRECTIONS) * levels * len(STATS)
     zeros = F.array(*[F.lit(0.0)] * n_values)
-    joined = own.join(nbr, (own["link_id"] == nbr["link_id"]) & (own["enter_time"] == nbr["t"]), "left")
-    return joined.select(*[own[c] for c in _TRAVERSAL_COLUMNS], own["vehicles_on_road"],
+    joined = own_rows.join(nbr, (own_rows["link_id"] == nbr["link_id"]) & (own_rows["enter_time"] == nbr["t"]),
+                           "left")
+    return joined.select(*[own_rows[c] for c in _TRAVERSAL_COLUMNS], own_rows["vehicles_on_road"],
                          F.coalesce(nbr["neighbour_veh"], zeros).alias("neighbour_veh"))

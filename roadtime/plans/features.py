@@ -52,17 +52,17 @@ def write_traversal_features(features: DataFrame, path: str, levels: int = DEFAU
 
 def _training_inputs(spark: SparkSession, tables_dir: str, window: int | str, levels: int):
     links = cut_lineage(read_road_links(spark, tables_dir))
-    nbrs = nw.link_neighbours(links, levels)
+    nbrs = cut_lineage(nw.link_neighbours(links, levels))
     feats = oc.traversal_features(read_traversals(spark, tables_dir), nbrs, levels)
     agg = tn.window_aggregate(feats, duration_seconds(window), levels)
-    return links, agg
+    return links, nbrs, agg
 
 
 def window_aggregate_job(spark: SparkSession, tables_dir: str, window: int | str = 300,
                          levels: int = DEFAULT_LEVELS) -> DataFrame:
     """Per link and tumbling leave-time window: mean travel time and 55 window
     statistics of own and neighbour occupancy. See :func:`write_window_aggregate`."""
-    return _training_inputs(spark, tables_dir, window, levels)[1]
+    return _training_inputs(spark, tables_dir, window, levels)[2]
 
 
 def aggregate_folder_name(window: int | str = 300, levels: int = DEFAULT_LEVELS) -> str:
@@ -81,8 +81,8 @@ def training_table_job(spark: SparkSession, tables_dir: str, window: int | str =
                        levels: int = DEFAULT_LEVELS) -> DataFrame:
     """Window aggregates joined to the link metadata: one training row per
     window of a link in the network, with the 366 ordered features."""
-    links, agg = _training_inputs(spark, tables_dir, window, levels)
-    return tn.training_table(agg, nw.link_metadata(links, levels), levels)
+    links, nbrs, agg = _training_inputs(spark, tables_dir, window, levels)
+    return tn.training_table(agg, nw.link_metadata(links, levels, nbrs), levels)
 
 
 def training_row_count(training: DataFrame) -> int:
