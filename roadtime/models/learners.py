@@ -64,5 +64,14 @@ def column_pipeline(columns: list[str], estimator, normalize: bool = False) -> P
     return Pipeline(stages=stages)
 
 
+def stable_layout(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` into ``spark.sql.shuffle.partitions``
+    partitions and sort within them, so the learners' seeded sampling (bin
+    boundaries, for one) sees the same partitions on every run and the same
+    data gives the same model."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys).sortWithinPartitions(*keys)
+
+
 def last_stage(model: PipelineModel):
     return model.stages[-1]

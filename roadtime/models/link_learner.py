@@ -144,6 +144,7 @@ LINK_MODEL_SCHEMA = ("kind string, link_id long, window_start timestamp, window_
 def train_one_link(pdf: pd.DataFrame, rounds: int, depth: int, bins: int, step: float) -> pd.DataFrame:
     """Fit one link's model on its 'train' rows; emit test predictions and
     positive importances."""
+    pdf = pdf.sort_values("window_start", kind="stable")
     train = pdf[pdf["side"] == "train"]
     test = pdf[pdf["side"] == "test"]
     link = int(pdf["link_id"].iloc[0])

@@ -29,7 +29,7 @@ def prepared_training(spark: SparkSession, tables_dir: str, seed: int = 41, test
     """Labelled training rows with their split side and feature vector,
     materialised once: the learners make many passes over it."""
     rows = tn.assign_split(tn.labelled(training_table_job(spark, tables_dir, window, levels)), seed, test_share)
-    return cut_lineage(ln.with_vector(rows))
+    return cut_lineage(ln.stable_layout(ln.with_vector(rows), ["link_id", "window_start"]))
 
 
 def _fit_predict(prepared: DataFrame, estimator) -> tuple[object, DataFrame]:
@@ -147,7 +147,8 @@ def run_network_job(spark: SparkSession, tables_dir: str, out_dir: str, window:
     aggregate = spark.read.parquet(agg_path)
     training = tn.training_table(aggregate, metadata)
     row_count = training.count()
-    prepared = cut_lineage(ln.with_vector(tn.assign_split(tn.labelled(training), 41, 0.2)))
+    prepared = cut_lineage(ln.stable_layout(ln.with_vector(tn.assign_split(tn.labelled(training), 41, 0.2)),
+                                            ["link_id", "window_start"]))
     model, scored = _boosted(prepared, ln.NETWORK_BOOSTED)
     scored = cut_lineage(scored)
     return NetworkModelReport(
@@ -194,7 +195,7 @@ def hourly_model_rows(spark: SparkSession, tables_dir: str, seed: int = 11, test
     rows = typed.where(F.col("_complete")).drop("_complete").withColumn("hour", F.col("hour").cast("double"))
     rows = rows.withColumn("side", F.when(tn.split_fraction(seed, *cols) < F.lit(test_share), "test")
                            .otherwise("train"))
-    return HourlyRows(cut_lineage(rows), left_out)
+    return HourlyRows(cut_lineage(ln.stable_layout(rows, cols)), left_out)
 
 
 def _hourly_fit(spark: SparkSession, tables_dir: str, estimator, normalize: bool = False):
@@ -205,20 +206,20 @@ def _hourly_fit(spark: SparkSession, tables_dir: str, estimator, normalize: bool
     return model, scored, data
 
 
-def _hourly_linear(normalize: bool):
+def _hourly_linear():
     return ln.linear_estimator("features_vec", HOURLY_LABEL, f"Predicted{HOURLY_LABEL}")
 
 
 def hourly_linear_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear model of hourly average travel time on hour, length, free speed,
     capacity and volume: its coefficients and intercept."""
-    model, _, _ = _hourly_fit(spark, tables_dir, _hourly_linear(False))
+    model, _, _ = _hourly_fit(spark, tables_dir, _hourly_linear())
     return im.coefficients(spark, ln.last_stage(model), HOURLY_FEATURES)
 
 
 def hourly_linear_report(spark: SparkSession, tables_dir: str, normalize: bool = False) -> dict:
     """Rows left out, test predictions (Predictedtraveltime) and test RMSE of the hourly linear model."""
-    model, scored, data = _hourly_fit(spark, tables_dir, _hourly_linear(normalize), normalize)
+    model, scored, data = _hourly_fit(spark, tables_dir, _hourly_linear(), normalize)
     metrics = ev.regression_metrics(scored, HOURLY_LABEL)
     return {"left_out": data.left_out, "scored": scored, "metrics": metrics,
             "coefficients": im.coefficients(spark, ln.last_stage(model), HOURLY_FEATURES)}
@@ -234,7 +235,7 @@ def hourly_boosted_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalized_hourly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly linear model on feature vectors scaled to unit length."""
-    model, _, _ = _hourly_fit(spark, tables_dir, _hourly_linear(True), normalize=True)
+    model, _, _ = _hourly_fit(spark, tables_dir, _hourly_linear(), normalize=True)
     return im.coefficients(spark, ln.last_stage(model), HOURLY_FEATURES)
 
 
