@@ -163,3 +163,21 @@ def congestion_ratios(traversals: DataFrame, links: DataFrame, seconds: int | fl
     return (windows.join(freeflow_times(links), "link_id", "inner")
             .select("link_id", "window_start", "travel_time", "freeflow_time",
                     (F.col("travel_time") / F.col("freeflow_time")).alias("congestion_ratio")))
+
+
+def link_speed_profile(traversals: DataFrame, links: DataFrame) -> DataFrame:
+    """Per link and hour of leave_time: rows with a positive travel time, their
+    mean speed (length / travel_time), the link's free speed and the ratio of
+    the two. Only links of the network with a known length take part; the
+    per-(link, hour) sums are aggregated before the network is joined back."""
+    attrs = links.select("link_id", "length", "free_speed").where(F.col("length").isNotNull())
+    moving = (traversals.where(has_time("leave_time") & has_time("travel_time") & (F.col("travel_time") > 0))
+              .select("link_id", F.floor(F.col("leave_time") / 3600).cast("int").alias("hour"),
+                      (F.lit(1.0) / F.col("travel_time")).alias("inv_tt")))
+    per_hour = moving.groupBy("link_id", "hour").agg(F.count(F.lit(1)).alias("n_rows"),
+                                                     F.avg("inv_tt").alias("mean_inv_tt"))
+    joined = per_hour.join(attrs, "link_id", "inner")
+    speed = F.col("length") * F.col("mean_inv_tt")
+    ratio = F.when(F.col("free_speed") > 0, speed / F.col("free_speed"))
+    return joined.select("link_id", "hour", "n_rows", speed.alias("mean_speed"), "free_speed",
+                         ratio.alias("speed_ratio"))

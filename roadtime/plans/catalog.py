@@ -69,4 +69,5 @@ JOBS = {
     "link_models_job": models.link_models_job,
     "link_model_predictions": models.link_model_predictions,
     "link_model_importances": models.link_model_importances,
+    "link_speed_profile": traffic.link_speed_profile,
 }

@@ -8,17 +8,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtime.functions.windows import duration_seconds
 from roadtime.models import importances as im
 from roadtime.models import learners as ln
 from roadtime.models.link_learner import train_link_models
 from roadtime.operators import cohort as co
 from roadtime.operators import evaluation as ev
 from roadtime.operators import hourly as hr
+from roadtime.operators import network as nw
+from roadtime.operators import occupancy as oc
 from roadtime.operators import training as tn
-from roadtime.plans.features import training_table_job
+from roadtime.plans.features import (
+    traversal_feature_columns,
+    training_table_job,
+    write_window_aggregate,
+)
+from roadtime.plans.network import metadata_columns
 from roadtime.schema import DEFAULT_LEVELS, feature_names
 from roadtime.session import cut_lineage
-from roadtime.sources.tables import read_cohort_lines, read_hourly_stats
+from roadtime.sources.sinks import write_parquet
+from roadtime.sources.tables import read_cohort_lines, read_hourly_stats, read_road_links, read_traversals
 
 LABEL = "travel_time"
 PREDICTION = "Predictedtravel_time"
@@ -129,19 +138,13 @@ def run_network_job(spark: SparkSession, tables_dir: str, out_dir: str, window:
     traversal features and the window aggregate, join them into the training
     table, train on about 80%, and report the held-out accuracy, the k worst,
     best, most over- and most under-predicted windows and the importances."""
-    from roadtime.operators import network as nw
-    from roadtime.operators import occupancy as oc
-    from roadtime.functions.windows import duration_seconds
-    from roadtime.plans.features import write_window_aggregate
-    from roadtime.sources.sinks import write_parquet
-    from roadtime.sources.tables import read_road_links, read_traversals
-
     base = out_dir.rstrip("/")
     links = cut_lineage(read_road_links(spark, tables_dir))
-    metadata = cut_lineage(nw.link_metadata(links))
-    write_parquet(write_link_metadata_frame(metadata), f"{base}/link_metadata", replace)
-    features = cut_lineage(oc.traversal_features(read_traversals(spark, tables_dir), nw.link_neighbours(links)))
-    write_parquet(traversal_feature_frame(features), f"{base}/traversal_features", replace)
+    neighbours = cut_lineage(nw.link_neighbours(links))
+    metadata = cut_lineage(nw.link_metadata(links, neighbours=neighbours))
+    write_parquet(metadata_columns(metadata), f"{base}/link_metadata", replace)
+    features = cut_lineage(oc.traversal_features(read_traversals(spark, tables_dir), neighbours))
+    write_parquet(traversal_feature_columns(features), f"{base}/traversal_features", replace)
     aggregate = tn.window_aggregate(features, duration_seconds(window))
     agg_path = write_window_aggregate(aggregate, base, window, replace=replace)
     aggregate = spark.read.parquet(agg_path)
@@ -158,16 +161,6 @@ def run_network_job(spark: SparkSession, tables_dir: str, out_dir: str, window:
         importances=im.tree_importances(spark, ln.last_stage(model), feature_names()), aggregate_path=agg_path)
 
 
-def write_link_metadata_frame(metadata: DataFrame) -> DataFrame:
-    from roadtime.plans.network import metadata_columns
-    return metadata_columns(metadata)
-
-
-def traversal_feature_frame(features: DataFrame) -> DataFrame:
-    from roadtime.plans.features import traversal_feature_columns
-    return traversal_feature_columns(features)
-
-
 # Hourly models ---------------------------------------------------------------
 
 HOURLY_FEATURES = ["hour", "length", "freespeed", "capacity", "volume"]

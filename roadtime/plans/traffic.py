@@ -122,3 +122,9 @@ def congestion_ratios(spark: SparkSession, tables_dir: str, window: int | str =
     """Observed mean travel time over free-flow time per link window."""
     return tr.congestion_ratios(read_traversals(spark, tables_dir), read_road_links(spark, tables_dir),
                                 duration_seconds(window))
+
+
+def link_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly mean speed of each link against its free speed: where and when
+    traffic runs below the speed the network assumes."""
+    return tr.link_speed_profile(read_traversals(spark, tables_dir), read_road_links(spark, tables_dir))

@@ -73,3 +73,19 @@ def test_model_jobs_on_small_tables(spark, sf_small):
     links = models.link_models_job(spark, sf_small).collect()
     assert {r.status for r in links} <= {"trained", "skipped"}
     assert all((r.rmse is None) == (r.status == "skipped") for r in links)
+
+
+def test_whole_network_run_stores_its_tables(spark, sf_small, scratch_dir):
+    from roadtime.plans import models
+    out = f"{scratch_dir}/run"
+    report = models.run_network_job(spark, sf_small, out)
+    assert report.aggregate_path.endswith("link_stats_5_aggregated_300s")
+    assert len(spark.read.parquet(f"{out}/link_metadata").columns) == 1 + 5 + 6 + 300 + 5
+    assert len(spark.read.parquet(f"{out}/traversal_features").columns) == 66
+    assert spark.read.parquet(report.aggregate_path).count() >= report.row_count > 0
+    m = report.metrics.first()
+    assert m.n == report.scored.count() and m.rmse ** 2 == pytest.approx(m.mse)
+    assert report.worst.count() == min(10, m.n)
+    assert report.importances.agg(F.sum("importance")).first()[0] == pytest.approx(1.0)
+    with pytest.raises(FileExistsError):
+        models.run_network_job(spark, sf_small, out)

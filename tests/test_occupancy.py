@@ -27,6 +27,7 @@ def _ok(x):
 
 
 def random_rows(seed, n=300, links=(1, 2, 3, 4)):
+    """Made-up traversals on a few links, with deliberately broken rows appended."""
     rng = random.Random(seed)
     rows = []
     for i in range(n):

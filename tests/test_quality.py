@@ -12,6 +12,7 @@ NAN = float("nan")
 
 
 def test_traversal_statuses(spark):
+    # Made-up rows, one per failing check, plus exact repeats.
     rows = [(1, "a", 10.0, 0.0, 10.0), (1, "a", 10.0, 0.0, 10.0), (1, "a", 10.0, 0.0, 10.0),
             (None, "b", 1.0, 0.0, 1.0), (1, "c", 1.0, None, 1.0), (1, "d", 1.0, 0.0, NAN),
             (1, "e", 1.0, 5.0, 4.0), (1, "f", -1.0, 0.0, 1.0), (1, "g", None, 0.0, 1.0),
@@ -40,6 +41,7 @@ def test_null_audit_names_columns_in_order(spark):
 
 
 def test_cohort_lines(spark):
+    # Made-up id lines with the stray carriage returns, spaces and blanks of a hand-kept list.
     lines = spark.createDataFrame([("674\r",), (" 5085",), ("",), ("0071",), ("71",), ("  ",)], "value string")
     assert sorted(r.link_id for r in co.parse_link_ids(lines).collect()) == [71, 674, 5085]
     bad = spark.createDataFrame([("12",), ("12a",)], "value string")
