@@ -103,9 +103,8 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test metrics of the training-mean baseline, the linear model and both
     boosted presets on one split."""
     prepared = prepared_training(spark, tables_dir)
-    train_mean = prepared.where(F.col("side") == "train").agg(F.avg(LABEL).alias("m"))
-    mean_scored = (prepared.where(F.col("side") == "test").crossJoin(F.broadcast(train_mean))
-                   .withColumn(PREDICTION, F.col("m")))
+    train_mean = prepared.where(F.col("side") == "train").agg(F.avg(LABEL)).first()[0]
+    mean_scored = prepared.where(F.col("side") == "test").withColumn(PREDICTION, F.lit(train_mean).cast("double"))
     parts = [ev.regression_metrics(mean_scored).withColumn("model", F.lit("mean"))]
     for name, estimator in (("linear", ln.linear_estimator("features_vec", LABEL, PREDICTION)),
                             ("boosted", ln.NETWORK_BOOSTED.estimator("features_vec", LABEL, PREDICTION)),

@@ -68,3 +68,18 @@ def test_cap_per_link(spark):
     df = spark.createDataFrame(rows, "link_id bigint, window_start timestamp")
     got = sorted((r.link_id, r.window_start) for r in co.cap_per_link(df, 2).collect())
     assert got == [(1, t0), (1, t0 + dt.timedelta(minutes=5)), (2, t0)]
+
+
+def test_hourly_csv_reads_like_parquet(spark, sf_small, scratch_dir):
+    from roadtime.sources.tables import read_hourly_stats
+    stored = read_hourly_stats(spark, sf_small)
+    path = f"{scratch_dir}/hourly_csv"
+    stored.write.option("header", True).option("compression", "gzip").option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).option("emptyValue", "").csv(path)
+    again = read_hourly_stats(spark, path, fmt="csv")
+    assert again.columns == stored.columns
+    # CSV cannot tell an empty field from NULL; compare with empties read as NULL.
+    from pyspark.sql import functions as F
+    norm = stored.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in stored.columns])
+    again = again.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in again.columns])
+    assert norm.exceptAll(again).count() == 0 and again.exceptAll(norm).count() == 0
