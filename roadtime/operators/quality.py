@@ -10,23 +10,37 @@ from pyspark.sql import functions as F
 from roadtime.functions.windows import has_time
 
 
-def first_copy_flag(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``_first_copy``: true on exactly one row of every group of identical rows.
-
-    NULL equals NULL and NaN equals NaN. The first copy is the one with the
-    smallest row id; the smallest id per distinct row comes from a partial
-    aggregate, so a group of copies holding a large share of the table is
-    collapsed map-side, and the join back on the whole row is an equi-join
-    that adaptive execution splits when one key is skewed.
+REPEAT_CHUNK_ROWS = 100_000
+
+
+def status_with_repeats(df: DataFrame, columns: Sequence[str], status: Column,
+                        extra: DataFrame | None = None, extra_key: str | None = None) -> DataFrame:
+    """One output row per input row: one copy of every distinct row gets
+    ``status``, the other copies get 'repeat'. NULL equals NULL and NaN equals NaN.
+
+    Copies are indistinguishable, so the table is reduced to distinct rows
+    with their count in one partially aggregated shuffle; ``status`` is
+    evaluated once per distinct row (after an optional left join of ``extra``
+    on ``extra_key``). The n - 1 repeats of a row are then regenerated from
+    chunk descriptors of at most REPEAT_CHUNK_ROWS rows each, spread by a
+    round-robin repartition, so a group of copies holding a large share of
+    the table is rebuilt by many tasks.
     """
     cols = list(columns)
-    with_id = df.withColumn("_row_id", F.monotonically_increasing_id())
-    firsts = (with_id.groupBy(*cols).agg(F.min("_row_id").alias("_first_id"))
-              .select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(cols)], "_first_id"))
-    cond = [F.col(c).eqNullSafe(F.col(f"_k_{i}")) for i, c in enumerate(cols)]
-    cond.append(F.col("_row_id") == F.col("_first_id"))
-    joined = with_id.join(firsts, cond, "left")
-    return joined.select(*df.columns, F.col("_first_id").isNotNull().alias("_first_copy"))
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    if extra is not None:
+        counted = counted.join(extra, extra_key, "left")
+    own = counted.select(*cols, status.alias("status"))
+    chunk = F.lit(REPEAT_CHUNK_ROWS)
+    descriptors = (counted.where(F.col("_n") > 1)
+                   .select(*cols, (F.col("_n") - 1).alias("_r"))
+                   .select(*cols, "_r", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                             F.floor((F.col("_r") - 1) / chunk))).alias("_c"))
+                   .select(*cols, F.least(chunk, F.col("_r") - F.col("_c") * chunk).alias("_size")))
+    spread = descriptors.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    repeats = spread.select(*cols, F.explode(F.array_repeat(F.lit("repeat"), F.col("_size").cast("int")))
+                            .alias("status"))
+    return own.unionByName(repeats)
 
 
 def _bad_number(c: str) -> Column:
@@ -42,10 +56,8 @@ def traversal_status(traversals: DataFrame, links: DataFrame, tolerance: float =
     """
     cols = ["link_id", "vehicle_id", "travel_time", "enter_time", "leave_time"]
     known = links.select("link_id").distinct().withColumn("_known", F.lit(True))
-    flagged = first_copy_flag(traversals.select(*cols), cols).join(known, "link_id", "left")
     tt, en, lv = F.col("travel_time"), F.col("enter_time"), F.col("leave_time")
-    status = (F.when(~F.col("_first_copy"), "repeat")
-              .when(F.col("link_id").isNull(), "null_link")
+    status = (F.when(F.col("link_id").isNull(), "null_link")
               .when(_bad_number("enter_time") | _bad_number("leave_time"), "null_time")
               .when(lv < en, "reversed")
               .when(_bad_number("travel_time") | (tt < 0), "bad_travel_time")
@@ -53,21 +65,17 @@ def traversal_status(traversals: DataFrame, links: DataFrame, tolerance: float =
               .when(F.col("_known").isNull(), "unknown_link")
               .when(F.col("vehicle_id").isNull(), "null_vehicle")
               .otherwise("ok"))
-    return flagged.select(*cols, status.alias("status"))
+    return status_with_repeats(traversals.select(*cols), cols, status, known, "link_id")
 
 
 def road_link_status(links: DataFrame) -> DataFrame:
     """Every network row with a status: repeat, missing_attribute, bad_value or ok."""
     cols = ["link_id", "from_node", "to_node", "length", "capacity", "flow_capacity", "lanes", "free_speed"]
-    flagged = first_copy_flag(links.select(*cols), cols)
     missing = _bad_number("capacity") | _bad_number("flow_capacity") | _bad_number("lanes") | _bad_number("free_speed")
     bad = (F.col("length").isNull() | (F.col("length") < 0) | (F.col("capacity") <= 0)
            | (F.col("lanes") <= 0) | (F.col("free_speed") <= 0))
-    status = (F.when(~F.col("_first_copy"), "repeat")
-              .when(missing, "missing_attribute")
-              .when(bad, "bad_value")
-              .otherwise("ok"))
-    return flagged.select(*cols, status.alias("status"))
+    status = F.when(missing, "missing_attribute").when(bad, "bad_value").otherwise("ok")
+    return status_with_repeats(links.select(*cols), cols, status)
 
 
 def status_counts(validated: DataFrame) -> DataFrame:

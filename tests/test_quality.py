@@ -83,3 +83,13 @@ def test_hourly_csv_reads_like_parquet(spark, sf_small, scratch_dir):
     norm = stored.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in stored.columns])
     again = again.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in again.columns])
     assert norm.exceptAll(again).count() == 0 and again.exceptAll(norm).count() == 0
+
+
+def test_many_copies_are_rebuilt_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(qu, "REPEAT_CHUNK_ROWS", 4)
+    # Made-up rows: one row copied 25 times, another twice, one single.
+    rows = [(1, "a", 1.0, 0.0, 1.0)] * 25 + [(1, "b", 1.0, 0.0, 1.0)] * 2 + [(1, "c", 1.0, 0.0, 1.0)]
+    links = spark.createDataFrame([(1, 1, 2, 10.0, 1.0, 1.0, 1.0, 1.0)], LINKS)
+    out = qu.traversal_status(spark.createDataFrame(rows, TRAV), links)
+    got = {(r.vehicle_id, r.status): r["count"] for r in out.groupBy("vehicle_id", "status").count().collect()}
+    assert got == {("a", "ok"): 1, ("a", "repeat"): 24, ("b", "ok"): 1, ("b", "repeat"): 1, ("c", "ok"): 1}
