@@ -65,11 +65,13 @@ def column_pipeline(columns: list[str], estimator, normalize: bool = False) -> P
 
 
 def stable_layout(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` into ``spark.sql.shuffle.partitions``
-    partitions and sort within them, so the learners' seeded sampling (bin
-    boundaries, for one) sees the same partitions on every run and the same
-    data gives the same model."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Hash-partition ``df`` on ``keys`` into one partition per core of the
+    cluster (``defaultParallelism``) and sort within them, so the learners'
+    seeded sampling (bin boundaries, for one) sees the same partitions on
+    every run and the same data gives the same model. MLlib's tree learners
+    run one pass per tree level, so more partitions than cores only add
+    scheduling work."""
+    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(n, *keys).sortWithinPartitions(*keys)
 
 
