@@ -118,8 +118,9 @@ def _group_code(direction: F.Column, level: F.Column, levels: int) -> F.Column:
 
 
 def neighbour_occupancy_stats(usable: DataFrame, neighbours: DataFrame, levels: int = DEFAULT_LEVELS,
-                              bucket_seconds: int | float = DEFAULT_BUCKET_SECONDS, method: str = "auto",
-                              max_broadcast_pairs: int = MAX_BROADCAST_PAIRS) -> DataFrame:
+                              bucket_seconds: int | float | None = DEFAULT_BUCKET_SECONDS, method: str = "auto",
+                              max_broadcast_pairs: int = MAX_BROADCAST_PAIRS,
+                              sizing_rows: DataFrame | None = None) -> DataFrame:
     """Per (link_id, t) enter time of a usable row: ``neighbour_veh``, 60 values
     ordered by direction, level and statistic of the occupancy of that
     level's neighbours at t (idle neighbours count 0, empty levels give 0).
@@ -137,7 +138,9 @@ def neighbour_occupancy_stats(usable: DataFrame, neighbours: DataFrame, levels:
                                   "neighbour_id").toArrow()
         index = build_neighbour_index(table.column("link_id").to_numpy(), table.column("code").to_numpy(),
                                       table.column("neighbour_id").to_numpy(), levels)
-        seconds = bucket_seconds_for(usable) if bucket_seconds is None else bucket_seconds
+        seconds = bucket_seconds
+        if seconds is None:
+            seconds = bucket_seconds_for(sizing_rows if sizing_rows is not None else usable)
         return neighbour_occupancy_by_bucket(usable, occupancy_events(usable), index, levels, seconds)
     if method != "sweep":
         raise ValueError(f"unknown method: {method!r}")
@@ -145,9 +148,13 @@ def neighbour_occupancy_stats(usable: DataFrame, neighbours: DataFrame, levels:
                                      DEFAULT_BUCKET_SECONDS if bucket_seconds is None else bucket_seconds)
 
 
-def bucket_seconds_for(usable: DataFrame, target_rows: int = TARGET_ROWS_PER_BUCKET) -> float:
-    """A time-bucket width holding about ``target_rows`` traversals on average."""
-    stats = usable.agg(F.count(F.lit(1)).alias("n"), F.min("enter_time").alias("lo"),
+def bucket_seconds_for(rows: DataFrame, target_rows: int = TARGET_ROWS_PER_BUCKET) -> float:
+    """A time-bucket width holding about ``target_rows`` traversals on average.
+
+    An estimate is enough, so ``rows`` may be the raw table (a scan with a
+    partial aggregate, no shuffle of the rows)."""
+    ok = has_time("enter_time") & has_time("leave_time")
+    stats = rows.where(ok).agg(F.count(F.lit(1)).alias("n"), F.min("enter_time").alias("lo"),
                        F.max("leave_time").alias("hi")).first()
     if not stats["n"]:
         return float(DEFAULT_BUCKET_SECONDS)
@@ -212,7 +219,8 @@ def traversal_features(traversals: DataFrame, neighbours: DataFrame, levels: int
     if method == "auto":
         method = "broadcast" if neighbours.count() <= MAX_BROADCAST_PAIRS else "sweep"
     if method == "broadcast":
-        per_probe = neighbour_occupancy_stats(usable, neighbours, levels, bucket_seconds, "broadcast")
+        per_probe = neighbour_occupancy_stats(usable, neighbours, levels, bucket_seconds, "broadcast",
+                                              sizing_rows=traversals)
         joined = usable.join(per_probe, (usable["link_id"] == per_probe["link_id"])
                              & (usable["enter_time"] == per_probe["t"]), "inner")
         own = F.when(usable["enter_time"] < usable["leave_time"], 1).otherwise(0)
