@@ -159,8 +159,10 @@ def bucket_stats(pdf: pd.DataFrame, index: dict, bucket_seconds: float) -> pd.Da
 
 
 def neighbour_occupancy_by_bucket(usable: DataFrame, events: DataFrame, neighbour_index: dict, levels: int,
-                                  bucket_seconds: float) -> DataFrame:
-    """(link_id, t, occupied, neighbour_veh) for every distinct (link, enter time) of ``usable``."""
+                                  bucket_seconds: float, probe_rows: DataFrame | None = None) -> DataFrame:
+    """(link_id, t, occupied, neighbour_veh) for every distinct (link, enter time)
+    of ``probe_rows`` (default ``usable``); events and carry-ins come from all
+    of ``usable``."""
     spark = usable.sparkSession
     ship_by_value(sys.modules[__name__])
     bc = spark.sparkContext.broadcast(neighbour_index)
@@ -169,7 +171,8 @@ def neighbour_occupancy_by_bucket(usable: DataFrame, events: DataFrame, neighbou
     def bucket(c):
         return F.floor(F.col(c) / F.lit(B))
 
-    probes = (usable.select("link_id", F.col("enter_time").alias("time")).distinct()
+    source = usable if probe_rows is None else probe_rows
+    probes = (source.select("link_id", F.col("enter_time").alias("time")).distinct()
               .select(bucket("time").alias("b"), F.lit(1).alias("kind"), "link_id", "time",
                       F.lit(0).cast("long").alias("net")))
     evs = events.select(bucket("time").alias("b"), F.lit(0).alias("kind"), "link_id", "time", "net")

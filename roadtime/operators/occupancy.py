@@ -120,7 +120,8 @@ def _group_code(direction: F.Column, level: F.Column, levels: int) -> F.Column:
 def neighbour_occupancy_stats(usable: DataFrame, neighbours: DataFrame, levels: int = DEFAULT_LEVELS,
                               bucket_seconds: int | float | None = DEFAULT_BUCKET_SECONDS, method: str = "auto",
                               max_broadcast_pairs: int = MAX_BROADCAST_PAIRS,
-                              sizing_rows: DataFrame | None = None) -> DataFrame:
+                              sizing_rows: DataFrame | None = None, probe_rows: DataFrame | None = None,
+                              ) -> DataFrame:
     """Per (link_id, t) enter time of a usable row: ``neighbour_veh``, 60 values
     ordered by direction, level and statistic of the occupancy of that
     level's neighbours at t (idle neighbours count 0, empty levels give 0).
@@ -141,11 +142,12 @@ def neighbour_occupancy_stats(usable: DataFrame, neighbours: DataFrame, levels:
         seconds = bucket_seconds
         if seconds is None:
             seconds = bucket_seconds_for(sizing_rows if sizing_rows is not None else usable)
-        return neighbour_occupancy_by_bucket(usable, occupancy_events(usable), index, levels, seconds)
+        return neighbour_occupancy_by_bucket(usable, occupancy_events(usable), index, levels, seconds, probe_rows)
     if method != "sweep":
         raise ValueError(f"unknown method: {method!r}")
     return neighbour_occupancy_sweep(usable, neighbours, levels,
-                                     DEFAULT_BUCKET_SECONDS if bucket_seconds is None else bucket_seconds)
+                                     DEFAULT_BUCKET_SECONDS if bucket_seconds is None else bucket_seconds,
+                                     probe_rows)
 
 
 def bucket_seconds_for(rows: DataFrame, target_rows: int = TARGET_ROWS_PER_BUCKET) -> float:
@@ -163,7 +165,8 @@ def bucket_seconds_for(rows: DataFrame, target_rows: int = TARGET_ROWS_PER_BUCKE
 
 
 def neighbour_occupancy_sweep(usable: DataFrame, neighbours: DataFrame, levels: int = DEFAULT_LEVELS,
-                              bucket_seconds: int | float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                              bucket_seconds: int | float = DEFAULT_BUCKET_SECONDS,
+                              probe_rows: DataFrame | None = None) -> DataFrame:
     """Per (link_id, t) enter time of a usable row: ``neighbour_veh``, 60 values
     ordered by direction, level and statistic (Total, Min, Max, Median, Avg,
     Std) of the occupancy of that level's neighbours at t.
@@ -172,7 +175,8 @@ def neighbour_occupancy_sweep(usable: DataFrame, neighbours: DataFrame, levels:
     that are occupied at t travel past the sweep; the statistics are then
     rebuilt from those non-zero values and the level's neighbour count.
     """
-    probes = usable.select("link_id", F.col("enter_time").alias("t")).distinct()
+    probes = (usable if probe_rows is None else probe_rows).select(
+        "link_id", F.col("enter_time").alias("t")).distinct()
     nbrs = neighbours.select("link_id", "neighbour_id",
                              _group_code(F.col("direction"), F.col("level"), levels).alias("code"))
     group_size = nbrs.groupBy("link_id", "code").agg(F.count(F.lit(1)).alias("m"))
@@ -207,29 +211,37 @@ def neighbour_occupancy_sweep(usable: DataFrame, neighbours: DataFrame, levels:
 
 
 def traversal_features(traversals: DataFrame, neighbours: DataFrame, levels: int = DEFAULT_LEVELS,
-                       bucket_seconds: int | float | None = None, method: str = "auto") -> DataFrame:
+                       bucket_seconds: int | float | None = None, method: str = "auto",
+                       probe_links: DataFrame | None = None) -> DataFrame:
     """Usable rows with vehicles_on_road and neighbour_veh (6 statistics per
     direction and level of the neighbours' occupancy at the row's enter time).
 
+    ``probe_links`` (a ``link_id`` column) limits the output to rows of those
+    links; occupancy still counts the traffic of every link, so a cohort's
+    features cost only the cohort's own rows.
+
     With the broadcast method one time-bucket pass yields both the own-link
     count and the neighbour statistics of every (link, enter time); rows then
     pick them up with one equi-join on (link_id, enter_time).
     """
     usable = usable_traversals(traversals)
+    wanted = usable if probe_links is None else usable.join(probe_links.select("link_id"), "link_id", "left_semi")
     if method == "auto":
         method = "broadcast" if neighbours.count() <= MAX_BROADCAST_PAIRS else "sweep"
     if method == "broadcast":
         per_probe = neighbour_occupancy_stats(usable, neighbours, levels, bucket_seconds, "broadcast",
-                                              sizing_rows=traversals)
-        joined = usable.join(per_probe, (usable["link_id"] == per_probe["link_id"])
-                             & (usable["enter_time"] == per_probe["t"]), "inner")
-        own = F.when(usable["enter_time"] < usable["leave_time"], 1).otherwise(0)
-        return joined.select(*[usable[c] for c in _TRAVERSAL_COLUMNS],
+                                              sizing_rows=traversals, probe_rows=wanted)
+        joined = wanted.join(per_probe, (wanted["link_id"] == per_probe["link_id"])
+                             & (wanted["enter_time"] == per_probe["t"]), "inner")
+        own = F.when(wanted["enter_time"] < wanted["leave_time"], 1).otherwise(0)
+        return joined.select(*[wanted[c] for c in _TRAVERSAL_COLUMNS],
                              (per_probe["occupied"] - own).cast("double").alias("vehicles_on_road"),
                              per_probe["neighbour_veh"])
     seconds = DEFAULT_BUCKET_SECONDS if bucket_seconds is None else bucket_seconds
     own_rows = link_occupancy(traversals, seconds)
-    nbr = neighbour_occupancy_stats(usable, neighbours, levels, seconds, "sweep")
+    if probe_links is not None:
+        own_rows = own_rows.join(probe_links.select("link_id"), "link_id", "left_semi")
+    nbr = neighbour_occupancy_stats(usable, neighbours, levels, seconds, "sweep", probe_rows=wanted)
     n_values = len(DIRECTIONS) * levels * len(STATS)
     zeros = F.array(*[F.lit(0.0)] * n_values)
     joined = own_rows.join(nbr, (own_rows["link_id"] == nbr["link_id"]) & (own_rows["enter_time"] == nbr["t"]),

@@ -50,10 +50,11 @@ def write_traversal_features(features: DataFrame, path: str, levels: int = DEFAU
     traversal_feature_columns(features, levels).write.mode(mode).parquet(path)
 
 
-def _training_inputs(spark: SparkSession, tables_dir: str, window: int | str, levels: int):
+def _training_inputs(spark: SparkSession, tables_dir: str, window: int | str, levels: int,
+                     probe_links: DataFrame | None = None):
     links = cut_lineage(read_road_links(spark, tables_dir))
     nbrs = cut_lineage(nw.link_neighbours(links, levels))
-    feats = oc.traversal_features(read_traversals(spark, tables_dir), nbrs, levels)
+    feats = oc.traversal_features(read_traversals(spark, tables_dir), nbrs, levels, probe_links=probe_links)
     agg = tn.window_aggregate(feats, duration_seconds(window), levels)
     return links, nbrs, agg
 
@@ -78,10 +79,11 @@ def write_window_aggregate(aggregate: DataFrame, base_dir: str, window: int | st
 
 
 def training_table_job(spark: SparkSession, tables_dir: str, window: int | str = 300,
-                       levels: int = DEFAULT_LEVELS) -> DataFrame:
+                       levels: int = DEFAULT_LEVELS, links_only: DataFrame | None = None) -> DataFrame:
     """Window aggregates joined to the link metadata: one training row per
-    window of a link in the network, with the 366 ordered features."""
-    links, nbrs, agg = _training_inputs(spark, tables_dir, window, levels)
+    window of a link in the network, with the 366 ordered features.
+    ``links_only`` (a ``link_id`` column) builds rows for those links only."""
+    links, nbrs, agg = _training_inputs(spark, tables_dir, window, levels, links_only)
     return tn.training_table(agg, nw.link_metadata(links, levels, nbrs), levels)
 
 
@@ -96,13 +98,11 @@ def capped_link_rows(spark: SparkSession, tables_dir: str, n: int = 5000, window
 
 
 def cohort_window_rows(spark: SparkSession, tables_dir: str, window: int | str = 300) -> DataFrame:
-    """Window aggregate rows of the cohort's links only. The cohort filter is a
-    semi join applied to the traversals, before any feature is computed."""
+    """Window aggregate rows of the cohort's links only. The cohort limits the
+    traversals whose features are computed; neighbour traffic still counts."""
     ids = co.parse_link_ids(read_cohort_lines(spark, tables_dir))
-    links = cut_lineage(read_road_links(spark, tables_dir))
-    nbrs = nw.link_neighbours(links, DEFAULT_LEVELS)
-    feats = oc.traversal_features(read_traversals(spark, tables_dir), nbrs, DEFAULT_LEVELS)
-    return co.restrict_to_links(tn.window_aggregate(feats, duration_seconds(window)), ids)
+    agg = _training_inputs(spark, tables_dir, window, DEFAULT_LEVELS, ids)[2]
+    return co.restrict_to_links(agg, ids)
 
 
 def split_assignment(spark: SparkSession, tables_dir: str, seed: int = 41, test_share: float = 0.2) -> DataFrame:

@@ -235,7 +235,7 @@ def normalized_hourly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _link_model_inputs(spark: SparkSession, tables_dir: str, seed: int = 41, test_share: float = 0.2):
     ids = co.parse_link_ids(read_cohort_lines(spark, tables_dir))
-    training = tn.labelled(training_table_job(spark, tables_dir))
+    training = tn.labelled(training_table_job(spark, tables_dir, links_only=ids))
     rows = tn.assign_split(co.restrict_to_links(training, ids), seed, test_share)
     return ids, cut_lineage(rows)
 

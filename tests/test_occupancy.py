@@ -109,3 +109,14 @@ def test_broadcast_buckets_do_not_change_results(spark):
     a = oc.neighbour_occupancy_stats(usable, nbrs, 5, bucket_seconds=3, method="broadcast")
     b = oc.neighbour_occupancy_stats(usable, nbrs, 5, bucket_seconds=1000, method="broadcast")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("method", ["broadcast", "sweep"])
+def test_restricting_to_some_links_keeps_their_values(spark, method):
+    rows = random_rows(4, n=200, links=(1, 2, 3, 4, 5))
+    nbrs = nw.link_neighbours(_network(spark), 5)
+    df = spark.createDataFrame(rows, TRAV)
+    ids = spark.createDataFrame([(2,), (5,)], "link_id bigint")
+    some = oc.traversal_features(df, nbrs, 5, bucket_seconds=50, method=method, probe_links=ids)
+    every = oc.traversal_features(df, nbrs, 5, bucket_seconds=50, method=method).where("link_id IN (2, 5)")
+    assert some.exceptAll(every).count() == 0 and every.exceptAll(some).count() == 0
