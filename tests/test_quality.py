@@ -93,3 +93,16 @@ def test_many_copies_are_rebuilt_in_chunks(spark, monkeypatch):
     out = qu.traversal_status(spark.createDataFrame(rows, TRAV), links)
     got = {(r.vehicle_id, r.status): r["count"] for r in out.groupBy("vehicle_id", "status").count().collect()}
     assert got == {("a", "ok"): 1, ("a", "repeat"): 24, ("b", "ok"): 1, ("b", "repeat"): 1, ("c", "ok"): 1}
+
+
+def test_clean_and_quarantined_rows_are_written_apart(spark, sf_small, scratch_dir):
+    from roadtime.plans.quality import validate_traversals
+    validated = validate_traversals(spark, sf_small)
+    qu.write_validated(validated, f"{scratch_dir}/clean", f"{scratch_dir}/quarantine")
+    clean = spark.read.parquet(f"{scratch_dir}/clean")
+    quarantine = spark.read.parquet(f"{scratch_dir}/quarantine")
+    counts = {r.status: r.n_rows for r in qu.status_counts(validated).collect()}
+    assert clean.count() == counts.get("ok", 0)
+    assert quarantine.count() == sum(v for k, v in counts.items() if k != "ok")
+    assert sum(counts.values()) == spark.read.parquet(f"{sf_small}/link_traversals.parquet").count()
+    assert "status" not in clean.columns and quarantine.where("status = 'ok'").count() == 0

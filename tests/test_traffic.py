@@ -65,3 +65,13 @@ def test_freeflow_requires_positive_speed(spark):
                                    (3, 3, 4, None, 1.0, 1.0, 1.0, 5.0),
                                    (4, 4, 5, 100.0, 1.0, 1.0, 1.0, float("nan"))], LINKS)
     assert [r.link_id for r in tr.freeflow_times(links).collect()] == [1]
+
+
+def test_window_counts_do_not_depend_on_partitioning(spark, sf_small):
+    from roadtime.sources.tables import read_traversals
+    t = read_traversals(spark, sf_small)
+    a = tr.link_window_counts(t.repartition(1), 300)
+    b = tr.link_window_counts(t.repartition(13, "vehicle_id").sortWithinPartitions(F.rand(5)), 300)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    total = t.where(F.col("leave_time").isNotNull() & ~F.isnan("leave_time")).count()
+    assert a.agg(F.sum("n_rows")).first()[0] == total
