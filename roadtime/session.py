@@ -34,3 +34,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
             spark.sparkContext.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """A shared folder for intermediate tables and models: the checkpoint
+    folder, else a ``_roadtime`` folder under the SQL warehouse."""
+    folder = checkpoint_dir(spark)
+    if folder:
+        return folder.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_roadtime"
