@@ -1,7 +1,7 @@
 """Column names and the feature order shared by features, models and reports.
 
 Neighbour columns are named ``L{level}_{Stat}{Attribute}_{Direction}``. The
-orders below are part of the data contract: importances and coefficients
+orders below are part of the stored layout: importances and coefficients
 are matched to names by position.
 """
 
