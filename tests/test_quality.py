@@ -106,3 +106,13 @@ def test_clean_and_quarantined_rows_are_written_apart(spark, sf_small, scratch_d
     assert quarantine.count() == sum(v for k, v in counts.items() if k != "ok")
     assert sum(counts.values()) == spark.read.parquet(f"{sf_small}/link_traversals.parquet").count()
     assert "status" not in clean.columns and quarantine.where("status = 'ok'").count() == 0
+
+
+def test_cohort_list_from_a_text_file(spark, scratch_dir):
+    from roadtime.sources.tables import read_cohort_lines
+    path = f"{scratch_dir}/ids.txt"
+    # Made-up id list with Windows line ends and no final newline.
+    with open(path, "w", newline="") as f:
+        f.write("124\r\n95696\r\n 71\r\n124")
+    ids = co.parse_link_ids(read_cohort_lines(spark, path, fmt="text"))
+    assert sorted(r.link_id for r in ids.collect()) == [71, 124, 95696]
