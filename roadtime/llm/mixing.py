@@ -19,6 +19,8 @@ from roadtime.session import cut_lineage
 from roadtime.sources.tables import table_path
 
 BINS = 1 << 16
+#: Up to this many sources, tasks get all targets; beyond it, rows are shuffled to them.
+MAX_BROADCAST_SOURCES = 50_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -79,6 +81,8 @@ def mix_sources(documents: DataFrame, *, id_column: str = "doc_id", text_column:
                 .select("of", F.col("bin").alias("last_bin"), (F.col("rest") - F.col("before")).alias("room")))
     plan = cut_lineage(targets.join(last_bin, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
                        .withColumnRenamed("source", "of"))
+    if plan.count() <= MAX_BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
 
     docs = docs.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     is_last = F.coalesce(F.col("bin") == F.col("last_bin"), F.lit(False))
