@@ -24,14 +24,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtime.functions.windows import has_time
-from roadtime.operators.bucket_sweep import build_neighbour_index, neighbour_occupancy_by_bucket
-from roadtime.schema import DEFAULT_LEVELS, DIRECTIONS, STATS
+from roadtime.operators.neighbour_traffic import AREA_LINKS, BUCKET_SECONDS, neighbour_occupancy
+from roadtime.schema import DEFAULT_LEVELS, DIRECTIONS
 
 DEFAULT_BUCKET_SECONDS = 600
-# Neighbour pairs up to which the neighbour index is broadcast (about 16 bytes each).
-MAX_BROADCAST_PAIRS = 5_000_000
-# Traversals per time bucket aimed at when the broadcast path sizes its buckets.
-TARGET_ROWS_PER_BUCKET = 20_000
 _TRAVERSAL_COLUMNS = ["link_id", "vehicle_id", "travel_time", "enter_time", "leave_time"]
 
 
@@ -65,22 +61,20 @@ def occupancy_at(events: DataFrame, probes: DataFrame, bucket_seconds: int | flo
     """
     payload = [c for c in probes.columns if c not in (link_col, time_col)]
     def bucket(t: F.Column) -> F.Column:
-        return F.floor(t / F.lit(bucket_seconds))
+        return F.floor(F.least(F.greatest(t / F.lit(bucket_seconds), F.lit(-1e15)), F.lit(1e15)))
 
     ev = events.select(F.col("link_id").alias("_n"), F.col("time").alias("_t"), F.col("net").alias("_net"))
     ev = ev.withColumn("_b", bucket(F.col("_t")))
     pr = probes.select(F.col(link_col).alias("_n"), F.col(time_col).alias("_t"), *payload)
     pr = pr.withColumn("_b", bucket(F.col("_t")))
-    # Offset of every bucket in each link's own event range: the sum of all its
-    # events in earlier buckets. Outside that range a link is empty (every
-    # enter has its leave), so probes there need no offset row. The table has
-    # one row per (link, bucket) of the link's time span, not per row.
-    totals = ev.groupBy("_n", "_b").agg(F.sum("_net").alias("_tot"))
-    spans = totals.groupBy("_n").agg(F.min("_b").alias("_lo"), F.max("_b").alias("_hi"))
-    dense = spans.select("_n", F.explode(F.sequence("_lo", "_hi")).alias("_b"))
+    # Offset of every bucket that holds events or probes of a link: the sum of
+    # all its events in earlier buckets. Empty buckets get no row, however far
+    # apart the times are.
+    totals = (ev.groupBy("_n", "_b").agg(F.sum("_net").alias("_tot"))
+              .unionByName(pr.select("_n", "_b", F.lit(0).cast("long").alias("_tot")).distinct())
+              .groupBy("_n", "_b").agg(F.sum("_tot").alias("_tot")))
     before = Window.partitionBy("_n").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (dense.join(totals, ["_n", "_b"], "left")
-               .select("_n", "_b", F.coalesce(F.sum("_tot").over(before), F.lit(0)).cast("long").alias("_net")))
+    offsets = totals.select("_n", "_b", F.coalesce(F.sum("_tot").over(before), F.lit(0)).cast("long").alias("_net"))
     null_payload = [F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in payload]
     rows = (offsets.select("_n", "_b", F.lit(None).cast("double").alias("_t"), "_net", F.lit(0).alias("_kind"),
                            *null_payload)
@@ -117,134 +111,24 @@ def _group_code(direction: F.Column, level: F.Column, levels: int) -> F.Column:
     return F.when(direction == DIRECTIONS[0], 0).otherwise(1) * levels + (level - 1)
 
 
-def neighbour_occupancy_stats(usable: DataFrame, neighbours: DataFrame, levels: int = DEFAULT_LEVELS,
-                              bucket_seconds: int | float | None = DEFAULT_BUCKET_SECONDS, method: str = "auto",
-                              max_broadcast_pairs: int = MAX_BROADCAST_PAIRS,
-                              sizing_rows: DataFrame | None = None, probe_rows: DataFrame | None = None,
-                              ) -> DataFrame:
-    """Per (link_id, t) enter time of a usable row: ``neighbour_veh``, 60 values
-    ordered by direction, level and statistic of the occupancy of that
-    level's neighbours at t (idle neighbours count 0, empty levels give 0).
-
-    ``method='broadcast'`` broadcasts the neighbour index and sweeps time
-    buckets in vectorised tasks (see :mod:`roadtime.operators.bucket_sweep`);
-    ``'sweep'`` fans probes out over neighbours as rows and sweeps them per
-    (link, bucket) in Spark. ``'auto'`` counts the neighbour pairs and
-    broadcasts only up to ``max_broadcast_pairs`` (16 bytes per pair).
-    """
-    if method == "auto":
-        method = "broadcast" if neighbours.count() <= max_broadcast_pairs else "sweep"
-    if method == "broadcast":
-        table = neighbours.select("link_id", _group_code(F.col("direction"), F.col("level"), levels).alias("code"),
-                                  "neighbour_id").toArrow()
-        index = build_neighbour_index(table.column("link_id").to_numpy(), table.column("code").to_numpy(),
-                                      table.column("neighbour_id").to_numpy(), levels)
-        seconds = bucket_seconds
-        if seconds is None:
-            seconds = bucket_seconds_for(sizing_rows if sizing_rows is not None else usable)
-        return neighbour_occupancy_by_bucket(usable, occupancy_events(usable), index, levels, seconds, probe_rows)
-    if method != "sweep":
-        raise ValueError(f"unknown method: {method!r}")
-    return neighbour_occupancy_sweep(usable, neighbours, levels,
-                                     DEFAULT_BUCKET_SECONDS if bucket_seconds is None else bucket_seconds,
-                                     probe_rows)
-
-
-def bucket_seconds_for(rows: DataFrame, target_rows: int = TARGET_ROWS_PER_BUCKET) -> float:
-    """A time-bucket width holding about ``target_rows`` traversals on average.
-
-    An estimate is enough, so ``rows`` may be the raw table (a scan with a
-    partial aggregate, no shuffle of the rows)."""
-    ok = has_time("enter_time") & has_time("leave_time")
-    stats = rows.where(ok).agg(F.count(F.lit(1)).alias("n"), F.min("enter_time").alias("lo"),
-                       F.max("leave_time").alias("hi")).first()
-    if not stats["n"]:
-        return float(DEFAULT_BUCKET_SECONDS)
-    span = max(float(stats["hi"]) - float(stats["lo"]), 1.0)
-    return float(max(1, int(span * target_rows / stats["n"])))
-
-
-def neighbour_occupancy_sweep(usable: DataFrame, neighbours: DataFrame, levels: int = DEFAULT_LEVELS,
-                              bucket_seconds: int | float = DEFAULT_BUCKET_SECONDS,
-                              probe_rows: DataFrame | None = None) -> DataFrame:
-    """Per (link_id, t) enter time of a usable row: ``neighbour_veh``, 60 values
-    ordered by direction, level and statistic (Total, Min, Max, Median, Avg,
-    Std) of the occupancy of that level's neighbours at t.
-
-    Idle neighbours count 0 and an empty level gives zeros. Only neighbours
-    that are occupied at t travel past the sweep; the statistics are then
-    rebuilt from those non-zero values and the level's neighbour count.
-    """
-    probes = (usable if probe_rows is None else probe_rows).select(
-        "link_id", F.col("enter_time").alias("t")).distinct()
-    nbrs = neighbours.select("link_id", "neighbour_id",
-                             _group_code(F.col("direction"), F.col("level"), levels).alias("code"))
-    group_size = nbrs.groupBy("link_id", "code").agg(F.count(F.lit(1)).alias("m"))
-    fanned = probes.join(nbrs, "link_id").select(F.col("neighbour_id").alias("n"), "t", "link_id", "code")
-    occ = occupancy_at(occupancy_events(usable), fanned, bucket_seconds, link_col="n", time_col="t")
-    busy = occ.where(F.col("occupied") > 0).select("link_id", "t", "code", F.col("occupied").cast("double").alias("v"))
-    per_group = (busy.groupBy("link_id", "t", "code")
-                 .agg(F.count(F.lit(1)).alias("k"), F.sum("v").alias("s"), F.sum(F.col("v") * F.col("v")).alias("ss"),
-                      F.min("v").alias("vmin"), F.max("v").alias("vmax"), F.array_sort(F.collect_list("v")).alias("vs"))
-                 .join(group_size, ["link_id", "code"]))
-    m, k = F.col("m"), F.col("k")
-    zeros = m - k
-
-    def nth(p: F.Column) -> F.Column:
-        # p-th (0-based) smallest of m values: m - k zeros, then the sorted non-zero values.
-        return F.when(p < zeros, F.lit(0.0)).otherwise(F.element_at("vs", (p - zeros + 1).cast("int")))
-
-    median = F.when(m % 2 == 1, nth((m - 1) / 2)).otherwise((nth(m / 2 - 1) + nth(m / 2)) / 2)
-    mean = F.col("s") / m
-    constant = (k == m) & (F.col("vmin") == F.col("vmax"))
-    std = F.when(constant, F.lit(0.0)).otherwise(
-        F.sqrt(F.greatest(F.lit(0.0), F.col("ss") / m - mean * mean)))
-    stats = F.array(F.col("s"), F.when(k < m, F.lit(0.0)).otherwise(F.col("vmin")), F.col("vmax"),
-                    median.cast("double"), mean, std)
-    entries = per_group.select("link_id", "t", F.struct("code", stats.alias("v")).alias("e"))
-    per_probe = entries.groupBy("link_id", "t").agg(F.map_from_entries(F.collect_list(
-        F.struct(F.col("e.code"), F.col("e.v")))).alias("by_code"))
-    n_groups = len(DIRECTIONS) * levels
-    empty = F.array(*[F.lit(0.0)] * len(STATS))
-    flat = F.flatten(F.array(*[F.coalesce(F.col("by_code")[F.lit(c)], empty) for c in range(n_groups)]))
-    return per_probe.select("link_id", "t", flat.alias("neighbour_veh"))
-
-
 def traversal_features(traversals: DataFrame, neighbours: DataFrame, levels: int = DEFAULT_LEVELS,
-                       bucket_seconds: int | float | None = None, method: str = "auto",
-                       probe_links: DataFrame | None = None) -> DataFrame:
-    """Usable rows with vehicles_on_road and neighbour_veh (6 statistics per
-    direction and level of the neighbours' occupancy at the row's enter time).
+                       probe_links: DataFrame | None = None, bucket_seconds: float = BUCKET_SECONDS,
+                       area_links: int = AREA_LINKS) -> DataFrame:
+    """Usable rows with vehicles_on_road and neighbour_veh: 6 statistics per
+    direction and level of the neighbours' occupancy at the row's enter time
+    (idle neighbours count 0, empty levels give 0).
 
     ``probe_links`` (a ``link_id`` column) limits the output to rows of those
     links; occupancy still counts the traffic of every link, so a cohort's
-    features cost only the cohort's own rows.
-
-    With the broadcast method one time-bucket pass yields both the own-link
-    count and the neighbour statistics of every (link, enter time); rows then
-    pick them up with one equi-join on (link_id, enter_time).
+    features cost only the cohort's own rows. Bucket and area sizes bound what
+    one task holds and don't change the result.
     """
     usable = usable_traversals(traversals)
     wanted = usable if probe_links is None else usable.join(probe_links.select("link_id"), "link_id", "left_semi")
-    if method == "auto":
-        method = "broadcast" if neighbours.count() <= MAX_BROADCAST_PAIRS else "sweep"
-    if method == "broadcast":
-        per_probe = neighbour_occupancy_stats(usable, neighbours, levels, bucket_seconds, "broadcast",
-                                              sizing_rows=traversals, probe_rows=wanted)
-        joined = wanted.join(per_probe, (wanted["link_id"] == per_probe["link_id"])
-                             & (wanted["enter_time"] == per_probe["t"]), "inner")
-        own = F.when(wanted["enter_time"] < wanted["leave_time"], 1).otherwise(0)
-        return joined.select(*[wanted[c] for c in _TRAVERSAL_COLUMNS],
-                             (per_probe["occupied"] - own).cast("double").alias("vehicles_on_road"),
-                             per_probe["neighbour_veh"])
-    seconds = DEFAULT_BUCKET_SECONDS if bucket_seconds is None else bucket_seconds
-    own_rows = link_occupancy(traversals, seconds)
-    if probe_links is not None:
-        own_rows = own_rows.join(probe_links.select("link_id"), "link_id", "left_semi")
-    nbr = neighbour_occupancy_stats(usable, neighbours, levels, seconds, "sweep", probe_rows=wanted)
-    n_values = len(DIRECTIONS) * levels * len(STATS)
-    zeros = F.array(*[F.lit(0.0)] * n_values)
-    joined = own_rows.join(nbr, (own_rows["link_id"] == nbr["link_id"]) & (own_rows["enter_time"] == nbr["t"]),
-                           "left")
-    return joined.select(*[own_rows[c] for c in _TRAVERSAL_COLUMNS], own_rows["vehicles_on_road"],
-                         F.coalesce(nbr["neighbour_veh"], zeros).alias("neighbour_veh"))
+    coded = neighbours.select("link_id", _group_code(F.col("direction"), F.col("level"), levels).cast("int").alias("code"),
+                              "neighbour_id")
+    found = neighbour_occupancy(occupancy_events(usable), wanted.select("link_id", F.col("enter_time").alias("t")),
+                                coded, levels, bucket_seconds, area_links).withColumnRenamed("t", "enter_time")
+    own = F.when(F.col("enter_time") < F.col("leave_time"), 1).otherwise(0)
+    return wanted.join(found, ["link_id", "enter_time"]).select(
+        *_TRAVERSAL_COLUMNS, (F.col("occupied") - own).cast("double").alias("vehicles_on_road"), "neighbour_veh")

@@ -87,14 +87,16 @@ def brute_force_neighbour_stats(rows, neighbours, levels=5):
     return out
 
 
-@pytest.mark.parametrize("method", ["broadcast", "sweep"])
-def test_neighbour_occupancy_equals_brute_force(spark, method):
+@pytest.mark.parametrize("area_links", [1, 2000])
+def test_neighbour_occupancy_equals_brute_force(spark, area_links):
     rows = random_rows(2, n=250, links=(1, 2, 3, 4, 5, 99))
+    # one leaves in the far future and one never does
+    rows += [(2, "far", 1.0, 50.0, 1e13), (3, "never", 1.0, 60.0, float("inf"))]
     links = _network(spark)
     nbrs = nw.link_neighbours(links, 5)
     neighbours = [tuple(r) for r in nbrs.collect()]
     want = brute_force_neighbour_stats(rows, neighbours)
-    feats = oc.traversal_features(spark.createDataFrame(rows, TRAV), nbrs, 5, bucket_seconds=50, method=method)
+    feats = oc.traversal_features(spark.createDataFrame(rows, TRAV), nbrs, 5, bucket_seconds=50, area_links=area_links)
     got = {(r.link_id, r.vehicle_id, r.travel_time, r.enter_time, r.leave_time): list(r.neighbour_veh)
            for r in feats.collect()}
     assert set(got) == set(want)
@@ -102,21 +104,26 @@ def test_neighbour_occupancy_equals_brute_force(spark, method):
         assert got[key] == pytest.approx(values, abs=1e-9), key
 
 
-def test_broadcast_buckets_do_not_change_results(spark):
+def test_buckets_do_not_change_results(spark):
     rows = random_rows(3, n=200, links=(1, 2, 3, 4, 5))
     nbrs = nw.link_neighbours(_network(spark), 5)
-    usable = oc.usable_traversals(spark.createDataFrame(rows, TRAV))
-    a = oc.neighbour_occupancy_stats(usable, nbrs, 5, bucket_seconds=3, method="broadcast")
-    b = oc.neighbour_occupancy_stats(usable, nbrs, 5, bucket_seconds=1000, method="broadcast")
+    df = spark.createDataFrame(rows, TRAV)
+    a = oc.traversal_features(df, nbrs, 5, bucket_seconds=3)
+    b = oc.traversal_features(df, nbrs, 5, bucket_seconds=1000)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.mark.parametrize("method", ["broadcast", "sweep"])
-def test_restricting_to_some_links_keeps_their_values(spark, method):
+def test_restricting_to_some_links_keeps_their_values(spark):
     rows = random_rows(4, n=200, links=(1, 2, 3, 4, 5))
     nbrs = nw.link_neighbours(_network(spark), 5)
     df = spark.createDataFrame(rows, TRAV)
     ids = spark.createDataFrame([(2,), (5,)], "link_id bigint")
-    some = oc.traversal_features(df, nbrs, 5, bucket_seconds=50, method=method, probe_links=ids)
-    every = oc.traversal_features(df, nbrs, 5, bucket_seconds=50, method=method).where("link_id IN (2, 5)")
+    some = oc.traversal_features(df, nbrs, 5, bucket_seconds=50, probe_links=ids)
+    every = oc.traversal_features(df, nbrs, 5, bucket_seconds=50).where("link_id IN (2, 5)")
     assert some.exceptAll(every).count() == 0 and every.exceptAll(some).count() == 0
+
+
+def test_far_off_times_count_like_any_other(spark):
+    rows = [(1, "a", 10.0, 0.0, 1e13), (1, "b", 15.0, 5.0, float("inf")), (1, "c", 5.0, 1e12, 2e12)]
+    got = {r.vehicle_id: r.vehicles_on_road for r in oc.link_occupancy(spark.createDataFrame(rows, TRAV)).collect()}
+    assert got == {"a": 0.0, "b": 1.0, "c": 2.0}
