@@ -62,16 +62,20 @@ def to_indicator(flag: Column | str) -> Column:
     return _col(flag).cast("double")
 
 
+_NUMBER = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan))$"
+
+
 def parse_number(text: Column | str) -> Column:
     """Text to double: surrounding white space ignored, decimal and exponent
     forms read, ``NaN`` is NaN, anything else that is not a number is NULL."""
-    return F.trim(_col(text)).try_cast("double")
+    trimmed = F.trim(_col(text))
+    return F.when(trimmed.rlike(_NUMBER), trimmed.try_cast("double"))
 
 
 def parse_whole_number(text: Column | str, type_name: str = "int") -> Column:
     """Text to a whole number, cut toward zero (``'7.9'`` gives 7); NULL when
     the text is not a number or does not fit."""
-    return F.trim(_col(text)).try_cast("double").try_cast(type_name)
+    return parse_number(text).try_cast(type_name)
 
 
 def is_number(text: Column | str) -> Column:

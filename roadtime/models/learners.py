@@ -37,10 +37,13 @@ FINE_BOOSTED = BoostedTrees(rounds=100, depth=5, bins=255, step=0.1, min_rows_pe
 HOURLY_BOOSTED = BoostedTrees(rounds=50, seed=11)
 
 
-def linear_estimator(features: str, label: str, prediction: str, max_iter: int = 100) -> LinearRegression:
-    """Unregularised least squares with an intercept."""
+def linear_estimator(features: str, label: str, prediction: str, max_iter: int = 20_000) -> LinearRegression:
+    """Unregularised least squares with an intercept.
+
+    Up to 4096 features the iterations run on the summed normal equations, not
+    on the data, so there can be as many as dependent features need."""
     return LinearRegression(featuresCol=features, labelCol=label, predictionCol=prediction, maxIter=max_iter,
-                            regParam=0.0, elasticNetParam=0.0, fitIntercept=True, standardization=False)
+                            regParam=0.0, elasticNetParam=0.0, fitIntercept=True, tol=1e-15)
 
 
 def with_vector(df: DataFrame, array_col: str = "features", vector_col: str = "features_vec") -> DataFrame:

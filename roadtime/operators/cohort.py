@@ -12,7 +12,7 @@ _WHOLE = r"^[+-]?[0-9]+$"
 
 def clean_line(col: str = "value"):
     """A text line with carriage returns and surrounding white space removed."""
-    return F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
+    return F.regexp_replace(F.col(col), r"\r|^\s+|\s+$", "")
 
 
 def parse_link_ids(lines: DataFrame, col: str = "value") -> DataFrame:

@@ -57,7 +57,7 @@ def regression_metrics(scored: DataFrame, label: str = "travel_time", prediction
             F.avg(err * err).alias("mse"),
             F.avg(F.abs(err)).alias("mae"),
             F.sum(err * err).alias("_sse"),
-            (F.var_pop(label) * F.count(F.lit(1))).alias("_sst")]
+            F.when(F.min(label) < F.max(label), F.var_pop(label) * F.count(F.lit(1))).alias("_sst")]
     grouped = scored.groupBy(*by).agg(*aggs) if by else scored.agg(*aggs)
     r2 = F.when(F.col("_sst") > 0, F.lit(1.0) - F.col("_sse") / F.col("_sst"))
     return grouped.select(*by, "n", F.sqrt("mse").alias("rmse"), "mse", "mae", r2.alias("r2"))

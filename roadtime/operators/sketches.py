@@ -27,10 +27,13 @@ def travel_time_quantiles(traversals: DataFrame, quantiles=(0.5, 0.9, 0.95), acc
     return agg.select("link_id", "n_rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def distinct_vehicles_per_hour(traversals: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per link and hour of leave_time: exact n_rows and a HyperLogLog++ estimate
-    of distinct non-NULL vehicle ids (relative standard deviation ``rsd``)."""
-    return (traversals.where(has_time("leave_time"))
-            .groupBy("link_id", window_index("leave_time", 3600).cast("int").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.approx_count_distinct("vehicle_id", rsd).alias("n_vehicles")))
+def distinct_vehicles_per_hour(traversals: DataFrame) -> DataFrame:
+    """Per link and hour of leave_time: n_rows and the number of distinct
+    non-NULL vehicle ids.
+
+    Groups are small, so exact counts take less memory than sketches would.
+    Rows of one vehicle are merged first, which spreads a busy link over tasks.
+    """
+    hour = window_index("leave_time", 3600).cast("int").alias("hour")
+    per_vehicle = traversals.where(has_time("leave_time")).groupBy("link_id", hour, "vehicle_id").agg(F.count("*").alias("n"))
+    return per_vehicle.groupBy("link_id", "hour").agg(F.sum("n").alias("n_rows"), F.count("vehicle_id").alias("n_vehicles"))

@@ -162,7 +162,7 @@ def congestion_ratios(traversals: DataFrame, links: DataFrame, seconds: int | fl
     windows = link_window_counts(traversals, seconds).where(F.col("travel_time").isNotNull())
     return (windows.join(freeflow_times(links), "link_id", "inner")
             .select("link_id", "window_start", "travel_time", "freeflow_time",
-                    (F.col("travel_time") / F.col("freeflow_time")).alias("congestion_ratio")))
+                    F.try_divide("travel_time", "freeflow_time").alias("congestion_ratio")))
 
 
 def link_speed_profile(traversals: DataFrame, links: DataFrame) -> DataFrame:

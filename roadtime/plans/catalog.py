@@ -66,8 +66,5 @@ JOBS = {
     "hourly_linear_model_job": models.hourly_linear_model_job,
     "hourly_boosted_model_job": models.hourly_boosted_model_job,
     "normalized_hourly_model": models.normalized_hourly_model,
-    "link_models_job": models.link_models_job,
-    "link_model_predictions": models.link_model_predictions,
-    "link_model_importances": models.link_model_importances,
     "link_speed_profile": traffic.link_speed_profile,
 }

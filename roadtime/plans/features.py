@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtime.functions.windows import duration_label, duration_seconds
+from roadtime.functions.windows import duration_label, duration_seconds, window_index, window_start_end
 from roadtime.operators import cohort as co
 from roadtime.operators import network as nw
 from roadtime.operators import occupancy as oc
@@ -107,8 +107,10 @@ def cohort_window_rows(spark: SparkSession, tables_dir: str, window: int | str =
 
 def split_assignment(spark: SparkSession, tables_dir: str, seed: int = 41, test_share: float = 0.2) -> DataFrame:
     """The train or test side of every training row, repeatable from the seed."""
-    training = training_table_job(spark, tables_dir)
-    return tn.assign_split(training, seed, test_share).select("link_id", "window_start", "side")
+    start, _ = window_start_end(window_index("leave_time", 300), 300)
+    windows = oc.usable_traversals(read_traversals(spark, tables_dir)).select("link_id", start.alias("window_start")).distinct()
+    windows = windows.join(read_road_links(spark, tables_dir).select("link_id"), "link_id", "left_semi")
+    return tn.assign_split(windows, seed, test_share).select("link_id", "window_start", "side")
 
 
 def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Model jobs: the network-wide travel-time models, the hourly models and
-the per-link models, with their held-out reports."""
+"""Model jobs: the network-wide travel-time models, the hourly models, with their held-out reports."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from roadtime.functions.windows import duration_seconds
 from roadtime.models import importances as im
 from roadtime.models import learners as ln
-from roadtime.models.link_learner import train_link_models
-from roadtime.operators import cohort as co
 from roadtime.operators import evaluation as ev
 from roadtime.operators import hourly as hr
 from roadtime.operators import network as nw
@@ -25,9 +23,9 @@ from roadtime.plans.features import (
 )
 from roadtime.plans.network import metadata_columns
 from roadtime.schema import DEFAULT_LEVELS, feature_names
-from roadtime.session import cut_lineage
+from roadtime.session import cut_lineage, scratch_root
 from roadtime.sources.sinks import write_parquet
-from roadtime.sources.tables import read_cohort_lines, read_hourly_stats, read_road_links, read_traversals
+from roadtime.sources.tables import read_hourly_stats, read_road_links, read_traversals
 
 LABEL = "travel_time"
 PREDICTION = "Predictedtravel_time"
@@ -52,8 +50,14 @@ def _boosted(prepared: DataFrame, preset: ln.BoostedTrees) -> tuple[object, Data
 
 
 def network_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out predictions of the network-wide boosted model (20 rounds,
-    depth 5, 32 bins, step 0.1) trained on about 80% of link windows."""
+    """The whole network-wide run, its tables stored in a new scratch folder:
+    held-out predictions of the boosted model (20 rounds, depth 5, 32 bins,
+    step 0.1) trained on about 80% of link windows. :func:`run_network_job`
+    also gives the metrics, rankings and importances."""
+    return run_network_job(spark, tables_dir, f"{scratch_root(spark)}/network-{uuid.uuid4().hex}").scored
+
+
+def _network_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _boosted(prepared_training(spark, tables_dir), ln.NETWORK_BOOSTED)[1]
 
 
@@ -89,12 +93,12 @@ def network_linear_coefficients(spark: SparkSession, tables_dir: str) -> DataFra
 
 def network_metrics_by_link(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy of the network-wide model per link."""
-    return ev.regression_metrics(network_model_job(spark, tables_dir), by=["link_id"])
+    return ev.regression_metrics(_network_predictions(spark, tables_dir), by=["link_id"])
 
 
 def network_error_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy of the network-wide model per hour of window start."""
-    scored = network_model_job(spark, tables_dir).withColumn(
+    scored = _network_predictions(spark, tables_dir).withColumn(
         "hour", F.floor(F.unix_micros("window_start") / F.lit(3_600_000_000)).cast("int"))
     return ev.regression_metrics(scored, by=["hour"])
 
@@ -229,50 +233,3 @@ def normalized_hourly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly linear model on feature vectors scaled to unit length."""
     model, _, _ = _hourly_fit(spark, tables_dir, _hourly_linear(), normalize=True)
     return im.coefficients(spark, ln.last_stage(model), HOURLY_FEATURES)
-
-
-# Per-link models ---------------------------------------------------------------
-
-def _link_model_inputs(spark: SparkSession, tables_dir: str, seed: int = 41, test_share: float = 0.2):
-    ids = co.parse_link_ids(read_cohort_lines(spark, tables_dir))
-    training = tn.labelled(training_table_job(spark, tables_dir, links_only=ids))
-    rows = tn.assign_split(co.restrict_to_links(training, ids), seed, test_share)
-    return ids, cut_lineage(rows)
-
-
-def _link_outputs(spark: SparkSession, tables_dir: str):
-    ids, rows = _link_model_inputs(spark, tables_dir)
-    p = ln.NETWORK_BOOSTED
-    out = cut_lineage(train_link_models(rows, p.rounds, p.depth, p.bins, p.step))
-    return ids, rows, out
-
-
-def link_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One boosted model per cohort link on its own windows: status, side sizes
-    and held-out metrics per link ('skipped' when a side is empty)."""
-    ids, rows, out = _link_outputs(spark, tables_dir)
-    sizes = rows.groupBy("link_id").agg(F.sum(F.when(F.col("side") == "train", 1).otherwise(0)).alias("n_train"),
-                                        F.sum(F.when(F.col("side") == "test", 1).otherwise(0)).alias("n_test"))
-    preds = out.where(F.col("kind") == "prediction")
-    metrics = ev.regression_metrics(preds, by=["link_id"]).drop("n")
-    result = (ids.join(sizes, "link_id", "left").join(metrics, "link_id", "left")
-              .withColumn("n_train", F.coalesce("n_train", F.lit(0)).cast("bigint"))
-              .withColumn("n_test", F.coalesce("n_test", F.lit(0)).cast("bigint")))
-    trained = (F.col("n_train") > 0) & (F.col("n_test") > 0)
-    return result.select("link_id", F.when(trained, "trained").otherwise("skipped").alias("status"),
-                         "n_train", "n_test", "rmse", "mse", "mae", "r2")
-
-
-def link_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out predictions of each trained cohort link's own model."""
-    _, _, out = _link_outputs(spark, tables_dir)
-    preds = out.where(F.col("kind") == "prediction")
-    return ev.add_errors(preds).select(*ev.SCORED_COLUMNS)
-
-
-def link_model_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Named positive importances of each per-link model."""
-    _, _, out = _link_outputs(spark, tables_dir)
-    names = spark.createDataFrame(list(enumerate(feature_names())), "feature_index int, feature string")
-    return (out.where(F.col("kind") == "importance").join(F.broadcast(names), "feature_index")
-            .select("link_id", "feature", "importance"))

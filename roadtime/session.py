@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,20 +19,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` so later stages do not recompute its whole plan.
-
-    With a checkpoint folder configured the rows are written there (reliable
-    checkpoint: it survives the loss of the executors that computed it).
-    Without one the rows are persisted in memory and on disk, which still
-    avoids recomputation but falls back to lineage on executor loss.
-    """
+    """Store ``df`` so that later stages neither recompute its plan nor depend
+    on the executors that computed it."""
     spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_root(spark))
+    return df.checkpoint(eager=True)
 
 
 def scratch_root(spark: SparkSession) -> str:

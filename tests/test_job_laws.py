@@ -98,16 +98,3 @@ def test_hourly_models_beat_the_training_mean(spark, sf_small):
     imp = {r.feature: r.importance for r in models.hourly_boosted_model_job(spark, sf_small).collect()}
     assert list(imp) == ["hour", "length", "freespeed", "capacity", "volume"]
     assert sum(imp.values()) == pytest.approx(1.0) and min(imp.values()) >= 0
-
-
-def test_link_models_report_every_cohort_link(spark, sf_small):
-    ids = {r.link_id for r in quality.cohort_ids(spark, sf_small).collect()}
-    report = models.link_models_job(spark, sf_small).collect()
-    assert {r.link_id for r in report} == ids
-    preds = models.link_model_predictions(spark, sf_small)
-    trained = {r.link_id for r in report if r.status == "trained"}
-    assert {r.link_id for r in preds.select("link_id").distinct().collect()} <= trained
-    imps = models.link_model_importances(spark, sf_small)
-    sums = imps.groupBy("link_id").agg(F.sum("importance").alias("s")).collect()
-    assert all(r.s == pytest.approx(1.0) for r in sums)
-    assert imps.where(F.col("feature").isin("length", "L1_TotalLength_OutLinks")).count() == 0

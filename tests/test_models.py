@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from roadtime.models import importances as im
 from roadtime.models import learners as ln
-from roadtime.models.link_learner import fit_boosted_trees, predict_boosted
 
 
 @pytest.fixture()
@@ -53,26 +52,12 @@ def test_gain_and_split_importances_list_the_same_features(spark, planted):
     assert ranked == sorted(ranked, key=lambda f: mllib[["a", "b", "c"].index(f)])
 
 
-def test_per_link_learner_beats_the_mean():
-    rng = np.random.default_rng(7)
-    x = rng.normal(size=(300, 6))
-    x[:, 5] = 4.0
-    y = 3 * x[:, 0] + np.where(x[:, 1] > 0, 2.0, -1.0) + rng.normal(scale=0.2, size=300)
-    trees, weights, imp = fit_boosted_trees(x[:240], y[:240], rounds=20, depth=5, bins=32, step=0.1)
-    pred = predict_boosted(trees, weights, x[240:])
-    assert np.sqrt(np.mean((pred - y[240:]) ** 2)) < 0.5 * np.std(y[240:])
-    assert imp[5] == 0.0 and imp.sum() == pytest.approx(1.0) and imp[0] == imp.max()
-
-
 def test_model_jobs_on_small_tables(spark, sf_small):
     from roadtime.plans import models
     scored = models.network_model_job(spark, sf_small)
     assert scored.columns == ["link_id", "window_start", "window_end", "travel_time", "Predictedtravel_time",
                               "absErr", "percentErr"]
     assert scored.where(F.col("Predictedtravel_time").isNull()).count() == 0
-    links = models.link_models_job(spark, sf_small).collect()
-    assert {r.status for r in links} <= {"trained", "skipped"}
-    assert all((r.rmse is None) == (r.status == "skipped") for r in links)
 
 
 def test_whole_network_run_stores_its_tables(spark, sf_small, scratch_dir):
@@ -89,3 +74,23 @@ def test_whole_network_run_stores_its_tables(spark, sf_small, scratch_dir):
     assert report.importances.agg(F.sum("importance")).first()[0] == pytest.approx(1.0)
     with pytest.raises(FileExistsError):
         models.run_network_job(spark, sf_small, out)
+
+
+def test_r2_is_null_for_equal_labels(spark):
+    rows = spark.createDataFrame([(0.1, 0.3)] * 161, "travel_time double, Predictedtravel_time double")
+    from roadtime.operators.evaluation import regression_metrics
+    assert regression_metrics(rows).first().r2 is None
+
+
+def test_linear_fit_reaches_the_minimum_with_dependent_features(spark):
+    from roadtime.models import learners
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(200, 3)) * [1, 50, 2000]
+    x = np.column_stack([x, x[:, 0] + x[:, 1]])
+    y = x @ [1.0, 0.2, 0.003, 0.5] + rng.normal(size=200)
+    rows = learners.with_vector(spark.createDataFrame([(r.tolist(), float(v)) for r, v in zip(x, y)], "features array<double>, y double"))
+    model = learners.fit_on_vectors(rows, learners.linear_estimator("features_vec", "y", "p"))
+    error = model.transform(rows).agg(F.sum((F.col("p") - F.col("y")) ** 2)).first()[0]
+    full = np.column_stack([x, np.ones(200)])
+    least = np.sum((full @ np.linalg.lstsq(full, y, rcond=None)[0] - y) ** 2)
+    assert error == pytest.approx(least, rel=1e-4)
