@@ -22,6 +22,9 @@ from roadtime.sources.tables import table_path
 
 
 STEMS = (5, 6, 7, 8)
+#: Squared standard deviations by which a feature's share of toxic documents
+#: must differ from that of all; chance differences would add up in long texts.
+MIN_STRENGTH = 12.0
 
 
 @dataclass
@@ -90,7 +93,7 @@ def fit_severity(graded: DataFrame, *, max_rows: int = 10_000, features: int = 2
     top = (sets.select("grade", F.explode("words").alias("word")).groupBy("word")
            .agg(F.sum((F.col("grade") > 0).cast("long")).alias("toxic"), F.sum((F.col("grade") == 0).cast("long")).alias("harmless"))
            .where(with_word >= min_documents).select("word", strength.alias("strength"))
-           .orderBy(F.abs("strength").desc(), "word").limit(features).toPandas())
+           .where(F.abs("strength") >= MIN_STRENGTH).orderBy(F.abs("strength").desc(), "word").limit(features).toPandas())
     chosen = np.sort(top["word"].to_numpy(np.int64))
     known = F.array_intersect("words", F.lit(chosen.tolist()) if len(chosen) else F.array().cast("array<long>"))
     rows = sets.select("grade", known.alias("words")).toPandas()
