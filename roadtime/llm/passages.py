@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtime.llm.repeats import RUN_SCHEMA, run_classes, shared_anchor_runs, window_runs
+from roadtime.llm.repeats import RUN_SCHEMA, repeated_runs, shared_anchor_runs, stored, window_runs
 from roadtime.llm.text import WHITE_SPACE, SpanHashes, packed, packed_schema, text_blocks, unpacked, word_spans
 from roadtime.sources.tables import table_path
 
@@ -123,21 +123,24 @@ def remove_repeated_passages(documents: DataFrame, *, id_column: str = "doc_id",
     """
     added = ("n_words", "n_removed")
     docs = packed(documents, id_column, text_column, added).withColumn("id", F.col("id").cast("long"))
-    texts = docs.where("id is not null and text is not null").select("id", "text")
-    runs = shared_anchor_runs(texts.mapInArrow(_find_runs(window), RUN_SCHEMA))
-    found = runs.join(run_classes(runs).where("copies > 1 or crowded"), ["anchor", "content"])
+    known = docs.where("id is not null")
+    runs = shared_anchor_runs(known.select("id", "text").mapInArrow(_find_runs(window), RUN_SCHEMA))
+    found = repeated_runs(runs).where("first_id < id or (crowded and first_id = id)")
+    found = stored(found.select("id", "at", "windows", F.col("first_id").alias("owner")))
     phrase = F.struct("at", "windows", "owner")
 
-    single = found.where("crowded and id = first_id").withColumn("owner", F.col("id"))
-    single = texts.join(single.groupBy("id").agg(F.collect_list(phrase).alias("phrases")), "id")
+    # Both joins with the documents take all their columns, so that they are shuffled once.
+    single = found.where("owner = id")
+    single = known.join(single.groupBy("id").agg(F.collect_list(phrase).alias("phrases")), "id")
     single = single.mapInArrow(_single_windows(window), "content long, id long, at int")
     owners = single.groupBy("content").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
     single = single.join(owners, "content").where("owner < id").withColumn("windows", F.lit(1))
 
-    phrases = (found.where("first_id < id").withColumnRenamed("first_id", "owner").select("id", "at", "windows", "owner")
+    phrases = (found.where("owner < id")
                .unionByName(single.select("id", "at", "windows", "owner")))
     phrases = phrases.groupBy("id").agg(F.collect_set(phrase).alias("phrases"))
-    kept = docs.join(phrases, "id", "left").mapInArrow(_cut(window), packed_schema(docs, "n_words long, n_removed long"))
+    kept = known.join(phrases, "id", "left").unionByName(docs.where("id is null"), allowMissingColumns=True)
+    kept = kept.mapInArrow(_cut(window), packed_schema(docs, "n_words long, n_removed long"))
     return unpacked(kept, documents, id_column, text_column, added)
 
 

@@ -52,23 +52,35 @@ def window_runs(symbols: SpanHashes, row_ends: np.ndarray, window: int, anchor:
     return row, start, stop - start, least[start], symbols(start, stop + window - 1)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, written once to the session's shared scratch folder.
+
+    Joins read them as a plain table, so that Spark can split a side on which
+    one key has very many rows.
+    """
+    folder = f"{scratch_root(rows.sparkSession)}/repeats-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def shared_anchor_runs(runs: DataFrame) -> DataFrame:
     """The runs whose anchor occurs more than once, from a stored table.
 
     Counting first, with partial sums in every task, keeps frequent anchors
     from meeting in one task.
     """
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    folder = f"{scratch_root(runs.sparkSession)}/runs-{uuid.uuid4().hex}"
-    runs.join(shared, "anchor").write.parquet(folder)
-    return runs.sparkSession.read.parquet(folder)
+    shared = stored(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
+    return stored(runs.join(shared, "anchor"))
 
 
-def run_classes(runs: DataFrame) -> DataFrame:
-    """Runs of equal text: (anchor, content, first_id, copies, crowded).
+def repeated_runs(runs: DataFrame) -> DataFrame:
+    """Runs that hold or may hold repeats, with (first_id, copies, crowded).
 
-    ``crowded`` says that different texts share the anchor.
+    ``copies`` counts runs of equal text and ``first_id`` is the smallest id
+    among them. ``crowded`` says that different texts share the anchor, so that
+    their single windows may be equal.
     """
     classes = runs.groupBy("anchor", "content").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     crowded = classes.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.lit(True).alias("crowded"))
-    return classes.join(crowded, "anchor", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+    classes = classes.join(crowded, "anchor", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+    return runs.join(stored(classes.where("copies > 1 or crowded")), ["anchor", "content"])

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtime.llm.repeats import RUN_SCHEMA, run_classes, shared_anchor_runs, window_runs
+from roadtime.llm.repeats import RUN_SCHEMA, repeated_runs, shared_anchor_runs, window_runs
 from roadtime.llm.text import SpanHashes, text_blocks
 from roadtime.sources.tables import table_path
 
@@ -91,7 +91,7 @@ def remove_repeated_strings(documents: DataFrame, *, id_column: str = "doc_id",
     positions, repeated, prefix = docs, [], min(FIRST_PREFIX, length)
     while True:
         ranked = shared_anchor_runs(positions.where("text is not null").mapInArrow(_rank(length, prefix), RUN_SCHEMA))
-        found = ranked.join(run_classes(ranked).where("copies > 1 or crowded"), ["anchor", "content"])
+        found = repeated_runs(ranked)
         repeated.append(found.where("copies > 1").select("id", "at", "windows"))
         if prefix == length:
             break
