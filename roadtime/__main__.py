@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--replace", action="store_true", help="replace an existing result at --out")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("roadtime").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"roadtime-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.tables_dir)
     if args.out:

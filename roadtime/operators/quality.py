@@ -30,7 +30,8 @@ def status_with_repeats(df: DataFrame, columns: Sequence[str], status: Column,
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     if extra is not None:
         counted = counted.join(extra, extra_key, "left")
-    own = counted.select(*cols, status.alias("status"))
+    # Both branches read the count, so that Spark scans and shuffles the table once.
+    own = counted.where(F.col("_n") > 0).select(*cols, status.alias("status"))
     chunk = F.lit(REPEAT_CHUNK_ROWS)
     descriptors = (counted.where(F.col("_n") > 1)
                    .select(*cols, (F.col("_n") - 1).alias("_r"))

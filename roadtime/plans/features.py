@@ -3,6 +3,8 @@ the training table."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,14 @@ from roadtime.operators import network as nw
 from roadtime.operators import occupancy as oc
 from roadtime.operators import training as tn
 from roadtime.schema import DEFAULT_LEVELS, neighbour_vehicle_names
-from roadtime.session import cut_lineage
+from roadtime.session import cut_lineage, new_folder
 from roadtime.sources.conform import conform_traversals as conform_traversal_table
 from roadtime.sources.conform import describe_columns
 from roadtime.sources.sinks import write_parquet
 from roadtime.sources.tables import read_cohort_lines, read_road_links, read_traversals
 
+log = logging.getLogger(__name__)
+
 
 def link_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each usable traversal, the other vehicles on its link when it entered."""
@@ -29,12 +33,19 @@ def occupancy_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return oc.occupancy_peaks(link_occupancy(spark, tables_dir))
 
 
-def traversal_features_job(spark: SparkSession, tables_dir: str, levels: int = DEFAULT_LEVELS) -> DataFrame:
+def _stored_features(spark: SparkSession, tables_dir: str, levels: int, out_dir: str | None) -> DataFrame:
+    neighbours = nw.link_neighbours(read_road_links(spark, tables_dir), levels)
+    features = oc.traversal_features(read_traversals(spark, tables_dir), neighbours, levels)
+    return spark.read.parquet(write_parquet(traversal_feature_columns(features, levels), out_dir or new_folder(spark, "traversal-features")))
+
+
+def traversal_features_job(spark: SparkSession, tables_dir: str, levels: int = DEFAULT_LEVELS, out_dir: str | None = None) -> DataFrame:
     """Usable traversals with own-link occupancy and 60 neighbour occupancy
-    statistics (the traversal feature table the trainers read). See
-    :func:`write_traversal_features` to store it with one column per value."""
-    links = read_road_links(spark, tables_dir)
-    return oc.traversal_features(read_traversals(spark, tables_dir), nw.link_neighbours(links, levels), levels)
+    statistics (the traversal feature table the trainers read). It is stored at
+    ``out_dir``, or else in a new scratch folder, with one column per value."""
+    stored = _stored_features(spark, tables_dir, levels, out_dir)
+    return stored.select("link_id", "vehicle_id", "travel_time", "enter_time", "leave_time", "vehicles_on_road",
+                         F.array(*neighbour_vehicle_names(levels)).alias("neighbour_veh"))
 
 
 def traversal_feature_columns(features: DataFrame, levels: int = DEFAULT_LEVELS) -> DataFrame:
@@ -44,12 +55,6 @@ def traversal_feature_columns(features: DataFrame, levels: int = DEFAULT_LEVELS)
                            "vehicles_on_road", *named)
 
 
-def write_traversal_features(features: DataFrame, path: str, levels: int = DEFAULT_LEVELS,
-                             mode: str = "error") -> None:
-    """Store the traversal feature table as Parquet, one column per named value."""
-    traversal_feature_columns(features, levels).write.mode(mode).parquet(path)
-
-
 def _training_inputs(spark: SparkSession, tables_dir: str, window: int | str, levels: int,
                      probe_links: DataFrame | None = None):
     links = cut_lineage(read_road_links(spark, tables_dir))
@@ -60,10 +65,13 @@ def _training_inputs(spark: SparkSession, tables_dir: str, window: int | str, le
 
 
 def window_aggregate_job(spark: SparkSession, tables_dir: str, window: int | str = 300,
-                         levels: int = DEFAULT_LEVELS) -> DataFrame:
+                         levels: int = DEFAULT_LEVELS, base_dir: str | None = None, replace: bool = False) -> DataFrame:
     """Per link and tumbling leave-time window: mean travel time and 55 window
-    statistics of own and neighbour occupancy. See :func:`write_window_aggregate`."""
-    return _training_inputs(spark, tables_dir, window, levels)[2]
+    statistics of own and neighbour occupancy. :func:`write_window_aggregate`
+    stores them under ``base_dir``, or else in a new scratch folder."""
+    aggregate = _training_inputs(spark, tables_dir, window, levels)[2]
+    base_dir = base_dir or new_folder(spark, "window-aggregate")
+    return spark.read.parquet(write_window_aggregate(aggregate, base_dir, window, levels, replace))
 
 
 def aggregate_folder_name(window: int | str = 300, levels: int = DEFAULT_LEVELS) -> str:
@@ -78,18 +86,18 @@ def write_window_aggregate(aggregate: DataFrame, base_dir: str, window: int | st
     return write_parquet(aggregate, f"{base_dir.rstrip('/')}/{aggregate_folder_name(window, levels)}", replace)
 
 
-def training_table_job(spark: SparkSession, tables_dir: str, window: int | str = 300,
-                       levels: int = DEFAULT_LEVELS, links_only: DataFrame | None = None) -> DataFrame:
+def training_rows(spark: SparkSession, tables_dir: str, window: int | str = 300, levels: int = DEFAULT_LEVELS) -> DataFrame:
     """Window aggregates joined to the link metadata: one training row per
-    window of a link in the network, with the 366 ordered features.
-    ``links_only`` (a ``link_id`` column) builds rows for those links only."""
-    links, nbrs, agg = _training_inputs(spark, tables_dir, window, levels, links_only)
+    window of a link in the network, with the 366 ordered features."""
+    links, nbrs, agg = _training_inputs(spark, tables_dir, window, levels)
     return tn.training_table(agg, nw.link_metadata(links, levels, nbrs), levels)
 
 
-def training_row_count(training: DataFrame) -> int:
-    """The number of training rows (an action)."""
-    return training.count()
+def training_table_job(spark: SparkSession, tables_dir: str, window: int | str = 300, levels: int = DEFAULT_LEVELS) -> DataFrame:
+    """The training rows, stored once so that their number can be logged."""
+    training = cut_lineage(training_rows(spark, tables_dir, window, levels))
+    log.info("training table: %d rows", training.count())
+    return training
 
 
 def capped_link_rows(spark: SparkSession, tables_dir: str, n: int = 5000, window: int | str = 300) -> DataFrame:
@@ -115,12 +123,13 @@ def split_assignment(spark: SparkSession, tables_dir: str, seed: int = 41, test_
 
 def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each training row's 366 ordered features beside its key and label."""
-    return tn.feature_vectors(training_table_job(spark, tables_dir))
+    return tn.feature_vectors(training_rows(spark, tables_dir))
 
 
-def conform_traversals(spark: SparkSession, tables_dir: str, levels: int = DEFAULT_LEVELS) -> DataFrame:
-    """Check the traversal feature table (one column per value) against its
-    declared schema and describe the conformed columns. See
-    :func:`roadtime.sources.conform.conform_traversals` for the table itself."""
-    named = traversal_feature_columns(traversal_features_job(spark, tables_dir, levels), levels)
-    return describe_columns(spark, conform_traversal_table(named, levels))
+def conform_traversals(spark: SparkSession, tables_dir: str, levels: int = DEFAULT_LEVELS, out_dir: str | None = None) -> DataFrame:
+    """Cast the stored traversal feature table to its declared schema, store the
+    conformed table at ``out_dir``, or else in a new scratch folder, and
+    describe its columns."""
+    conformed = conform_traversal_table(_stored_features(spark, tables_dir, levels, None), levels)
+    path = write_parquet(conformed, out_dir or new_folder(spark, "conformed-traversals"))
+    return describe_columns(spark, spark.read.parquet(path))

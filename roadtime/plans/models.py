@@ -18,7 +18,7 @@ from roadtime.operators import occupancy as oc
 from roadtime.operators import training as tn
 from roadtime.plans.features import (
     traversal_feature_columns,
-    training_table_job,
+    training_rows,
     write_window_aggregate,
 )
 from roadtime.plans.network import metadata_columns
@@ -35,7 +35,7 @@ def prepared_training(spark: SparkSession, tables_dir: str, seed: int = 41, test
                       window: int | str = 300, levels: int = DEFAULT_LEVELS) -> DataFrame:
     """Labelled training rows with their split side and feature vector,
     materialised once: the learners make many passes over it."""
-    rows = tn.assign_split(tn.labelled(training_table_job(spark, tables_dir, window, levels)), seed, test_share)
+    rows = tn.assign_split(tn.labelled(training_rows(spark, tables_dir, window, levels)), seed, test_share)
     return cut_lineage(ln.stable_layout(ln.with_vector(rows), ["link_id", "window_start"]))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,28 +14,49 @@ from roadtime.operators import hourly as hr
 from roadtime.operators import quality as qu
 from roadtime.operators import sketches as sk
 from roadtime.operators import traffic as tr
+from roadtime.session import new_folder
+from roadtime.sources.sinks import write_parquet
 from roadtime.sources.tables import read_cohort_lines, read_hourly_stats, read_road_links, read_traversals
 
+log = logging.getLogger(__name__)
 
-def validate_traversals(spark: SparkSession, tables_dir: str, tolerance: float = 0.5) -> DataFrame:
-    """Every traversal row with a status, so clean and quarantined rows can be
-    written apart (see :func:`roadtime.operators.quality.write_validated`)."""
-    return qu.traversal_status(read_traversals(spark, tables_dir),
-                               read_road_links(spark, tables_dir, distinct=False), tolerance)
 
+def _stored_apart(validated: DataFrame, folder: str) -> DataFrame:
+    """Write valid rows to ``folder/clean`` and the others, with their status, to
+    ``folder/quarantine``; log the rows per status and return all of them."""
+    spark = validated.sparkSession
+    qu.write_validated(validated, f"{folder}/clean", f"{folder}/quarantine")
+    stored = spark.read.parquet(f"{folder}/clean").withColumn("status", F.lit("ok"))
+    stored = stored.unionByName(spark.read.parquet(f"{folder}/quarantine"))
+    for row in qu.status_counts(stored).orderBy("status").collect():
+        log.info("%s: %d rows", row.status, row.n_rows)
+    return stored
 
-def validate_road_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every network row with a status: repeat, missing_attribute, bad_value or ok."""
-    return qu.road_link_status(read_road_links(spark, tables_dir, distinct=False))
 
+def validate_traversals(spark: SparkSession, tables_dir: str, tolerance: float = 0.5, out_dir: str | None = None) -> DataFrame:
+    """Every traversal row with a status. Clean and quarantined rows are stored
+    apart under ``out_dir``, or else in a new scratch folder, and the rows per
+    status are logged."""
+    validated = qu.traversal_status(read_traversals(spark, tables_dir),
+                                    read_road_links(spark, tables_dir, distinct=False), tolerance)
+    return _stored_apart(validated, out_dir or new_folder(spark, "traversals"))
 
-def dedup_traversals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per distinct traversal row (NULL equals NULL, NaN equals NaN).
+
+def validate_road_links(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every network row with a status: repeat, missing_attribute, bad_value or
+    ok. Rows are stored and counted as by :func:`validate_traversals`."""
+    return _stored_apart(qu.road_link_status(read_road_links(spark, tables_dir, distinct=False)),
+                         out_dir or new_folder(spark, "road-links"))
+
+
+def dedup_traversals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per distinct traversal row (NULL equals NULL, NaN equals NaN),
+    stored at ``out_dir``, or else in a new scratch folder.
 
     ``distinct`` is a hash aggregate on the whole row: copies collapse in the
     map-side partial aggregate before anything is shuffled.
     """
-    return read_traversals(spark, tables_dir).distinct()
+    return spark.read.parquet(write_parquet(read_traversals(spark, tables_dir).distinct(), out_dir or new_folder(spark, "distinct-traversals")))
 
 
 def null_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,3 +36,8 @@ def scratch_root(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_roadtime"
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path under the scratch folder that no other run uses."""
+    return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
