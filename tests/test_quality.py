@@ -113,6 +113,6 @@ def test_cohort_list_from_a_text_file(spark, scratch_dir):
     path = f"{scratch_dir}/ids.txt"
     # Made-up id list with Windows line ends and no final newline.
     with open(path, "w", newline="") as f:
-        f.write("124\r\n95696\r\n 71\r\n124")
+        f.write("31\r\n80442\r\n 71\r\n31")
     ids = co.parse_link_ids(read_cohort_lines(spark, path, fmt="text"))
-    assert sorted(r.link_id for r in ids.collect()) == [71, 124, 95696]
+    assert sorted(r.link_id for r in ids.collect()) == [31, 71, 80442]
