@@ -3,6 +3,7 @@
 from roadtime.functions.scalars import (
     abs_error,
     format_duration,
+    is_finite,
     is_number,
     parse_number,
     parse_whole_number,
@@ -17,6 +18,7 @@ __all__ = [
     "abs_error",
     "duration_seconds",
     "format_duration",
+    "is_finite",
     "is_number",
     "parse_number",
     "parse_whole_number",

@@ -15,6 +15,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_finite(number: Column | str) -> Column:
+    """True for a number that is neither NaN nor infinite; NULL or false otherwise."""
+    return F.abs(_col(number)) < float("inf")
+
+
 def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """numerator / denominator, NULL when the denominator is 0 or NULL."""
     return F.try_divide(_col(numerator), _col(denominator))

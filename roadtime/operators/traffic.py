@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtime.functions.scalars import is_finite
 from roadtime.functions.windows import has_time, window_index, window_start_end
 
 
@@ -165,6 +166,21 @@ def congestion_ratios(traversals: DataFrame, links: DataFrame, seconds: int | fl
                     F.try_divide("travel_time", "freeflow_time").alias("congestion_ratio")))
 
 
+def congestion_episodes(traversals: DataFrame, links: DataFrame, seconds: int | float = 300, threshold: float = 2) -> DataFrame:
+    """Unbroken runs of windows of one link whose congestion ratio, rounded to
+    9 decimals, is finite and at least ``threshold``: start, end, number of
+    windows, and peak and mean ratio. Windows without traffic end a run."""
+    congested = (congestion_ratios(traversals, links, seconds)
+                 .where(is_finite("congestion_ratio") & (F.round("congestion_ratio", 9) >= threshold))
+                 .withColumn("window_idx", F.round(F.unix_micros("window_start") / (seconds * 1e6)).cast("long")))
+    place = F.row_number().over(Window.partitionBy("link_id").orderBy("window_idx"))
+    runs = (congested.withColumn("run", F.col("window_idx") - place).groupBy("link_id", "run")
+            .agg(F.min("window_idx").alias("first"), F.max("window_idx").alias("last"), F.count("*").cast("int").alias("n_windows"),
+                 F.max("congestion_ratio").alias("peak_ratio"), F.avg("congestion_ratio").alias("mean_ratio")))
+    return runs.select("link_id", window_start_end("first", seconds)[0].alias("episode_start"),
+                       window_start_end("last", seconds)[1].alias("episode_end"), "n_windows", "peak_ratio", "mean_ratio")
+
+
 def link_speed_profile(traversals: DataFrame, links: DataFrame) -> DataFrame:
     """Per link and hour of leave_time: rows with a positive travel time, their
     mean speed (length / travel_time), the link's free speed and the ratio of

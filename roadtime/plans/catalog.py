@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadtime.plans import features, models, network, quality, traffic
+from roadtime.plans import features, forecasts, models, movements, network, quality, traffic
 
 JOBS = {
     "link_window_travel_times": traffic.link_window_travel_times,
@@ -67,4 +67,13 @@ JOBS = {
     "hourly_boosted_model_job": models.hourly_boosted_model_job,
     "normalized_hourly_model": models.normalized_hourly_model,
     "link_speed_profile": traffic.link_speed_profile,
+    "congestion_episodes": traffic.congestion_episodes,
+    "neighbour_occupancy_long": features.neighbour_occupancy_long,
+    "turn_flows": movements.turn_flows,
+    "trip_summary_job": movements.trip_summary_job,
+    "fastest_times_from_link": movements.fastest_times_from_link,
+    "hourly_model_comparison": models.hourly_model_comparison,
+    "travel_time_forecast_job": forecasts.travel_time_forecast_job,
+    "complete_travel_time_table_job": forecasts.complete_travel_time_table_job,
+    "tune_network_model_job": forecasts.tune_network_model_job,
 }

@@ -13,7 +13,7 @@ from roadtime.operators import cohort as co
 from roadtime.operators import network as nw
 from roadtime.operators import occupancy as oc
 from roadtime.operators import training as tn
-from roadtime.schema import DEFAULT_LEVELS, neighbour_vehicle_names
+from roadtime.schema import DEFAULT_LEVELS, DIRECTIONS, STATS, neighbour_vehicle_names
 from roadtime.session import cut_lineage, new_folder
 from roadtime.sources.conform import conform_traversals as conform_traversal_table
 from roadtime.sources.conform import describe_columns
@@ -48,6 +48,19 @@ def traversal_features_job(spark: SparkSession, tables_dir: str, levels: int = D
                          F.array(*neighbour_vehicle_names(levels)).alias("neighbour_veh"))
 
 
+def neighbour_occupancy_long(spark: SparkSession, tables_dir: str, levels: int = DEFAULT_LEVELS) -> DataFrame:
+    """The neighbour occupancy statistics of every usable traversal with one
+    row per direction and level, to look into the feature table."""
+    neighbours = nw.link_neighbours(read_road_links(spark, tables_dir), levels)
+    features = oc.traversal_features(read_traversals(spark, tables_dir), neighbours, levels)
+    groups = F.array(*(F.struct(F.lit(d).alias("direction"), F.lit(k + 1).alias("level"),
+                                F.slice("neighbour_veh", (i * levels + k) * len(STATS) + 1, len(STATS)).alias("stats"))
+                       for i, d in enumerate(DIRECTIONS) for k in range(levels)))
+    return (features.withColumn("g", F.explode(groups))
+            .select("link_id", "vehicle_id", "travel_time", "enter_time", "leave_time", "g.direction", "g.level",
+                    *(F.col("g.stats")[i].alias(name.lower()) for i, name in enumerate(STATS))))
+
+
 def traversal_feature_columns(features: DataFrame, levels: int = DEFAULT_LEVELS) -> DataFrame:
     """The traversal feature table with every named value as its own column (66 for 5 levels)."""
     named = [F.col("neighbour_veh")[i].alias(n) for i, n in enumerate(neighbour_vehicle_names(levels))]

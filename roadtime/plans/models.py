@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +29,18 @@ from roadtime.session import cut_lineage, scratch_root
 from roadtime.sources.sinks import write_parquet
 from roadtime.sources.tables import read_hourly_stats, read_road_links, read_traversals
 
+log = logging.getLogger(__name__)
+
 LABEL = "travel_time"
 PREDICTION = "Predictedtravel_time"
 
 
+def log_accuracy(name: str, scored: DataFrame, label: str = LABEL) -> None:
+    """Log the accuracy of test predictions."""
+    found = ev.regression_metrics(scored, label).first()
+    log.info("%s, test rows: %s", name, ", ".join(f"{k} {v}" for k, v in found.asDict().items()))
+
+
 def prepared_training(spark: SparkSession, tables_dir: str, seed: int = 41, test_share: float = 0.2,
                       window: int | str = 300, levels: int = DEFAULT_LEVELS) -> DataFrame:
     """Labelled training rows with their split side and feature vector,
@@ -42,6 +52,7 @@ def prepared_training(spark: SparkSession, tables_dir: str, seed: int = 41, test
 def _fit_predict(prepared: DataFrame, estimator) -> tuple[object, DataFrame]:
     model = ln.fit_on_vectors(prepared.where(F.col("side") == "train"), estimator)
     scored = model.transform(prepared.where(F.col("side") == "test"))
+    log_accuracy("network model", scored)
     return model, ev.add_errors(scored).select(*ev.SCORED_COLUMNS)
 
 
@@ -199,6 +210,8 @@ def _hourly_fit(spark: SparkSession, tables_dir: str, estimator, normalize: bool
     pipeline = ln.column_pipeline(HOURLY_FEATURES, estimator, normalize)
     model = pipeline.fit(data.rows.where(F.col("side") == "train"))
     scored = model.transform(data.rows.where(F.col("side") == "test"))
+    log_accuracy("hourly model", scored, HOURLY_LABEL)
+    log.info("hourly rows left out for a missing value: %s", data.left_out.first()["left_out"])
     return model, scored, data
 
 
@@ -206,6 +219,19 @@ def _hourly_linear():
     return ln.linear_estimator("features_vec", HOURLY_LABEL, f"Predicted{HOURLY_LABEL}")
 
 
+def hourly_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test accuracy of the three hourly models and of the training mean on one split."""
+    rows = hourly_model_rows(spark, tables_dir).rows
+    train, test = rows.where("side = 'train'"), rows.where("side = 'test'")
+    prediction = f"Predicted{HOURLY_LABEL}"
+    scored = {"mean": test.join(F.broadcast(train.agg(F.avg(HOURLY_LABEL).alias(prediction))))}
+    boosted = ln.HOURLY_BOOSTED.estimator("features_vec", HOURLY_LABEL, prediction)
+    for name, estimator, normalize in (("linear", _hourly_linear(), False), ("normalized", _hourly_linear(), True), ("boosted", boosted, False)):
+        scored[name] = ln.column_pipeline(HOURLY_FEATURES, estimator, normalize).fit(train).transform(test)
+    reports = [ev.regression_metrics(s, HOURLY_LABEL).select(F.lit(name).alias("model"), "n", "rmse", "mse", "mae", "r2") for name, s in scored.items()]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def hourly_linear_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear model of hourly average travel time on hour, length, free speed,
     capacity and volume: its coefficients and intercept."""

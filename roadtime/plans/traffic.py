@@ -124,6 +124,12 @@ def congestion_ratios(spark: SparkSession, tables_dir: str, window: int | str =
                                 duration_seconds(window))
 
 
+def congestion_episodes(spark: SparkSession, tables_dir: str, window: int | str = 300, threshold: float = 2) -> DataFrame:
+    """When and for how long each link takes at least ``threshold`` times its free-flow time."""
+    return tr.congestion_episodes(read_traversals(spark, tables_dir), read_road_links(spark, tables_dir),
+                                  duration_seconds(window), threshold)
+
+
 def link_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly mean speed of each link against its free speed: where and when
     traffic runs below the speed the network assumes."""
