@@ -2,7 +2,7 @@
 
 Every stream is processed in micro-batches through ``foreachBatch`` into a
 stored table that is updated idempotently: a batch first writes its rows (or
-partial aggregates) into a log partitioned by (partition, batch id), then
+the totals that include it) into a log partitioned by (partition, batch id), then
 recomputes only the partitions it touched from that log and overwrites just
 those partitions. Rerunning a batch after a stop rewrites the same log slice
 and recomputes the same partitions, so no row is lost or counted twice, and

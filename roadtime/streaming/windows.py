@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadtime.functions.windows import has_time, window_index, window_start_end
-from roadtime.streaming.store import PartitionedUpsertTable
+from roadtime.streaming.store import PartitionedUpsertTable, stored_rows
 
 DEFAULT_PARTITION_SECONDS = 3600
+STORED = "link_id long, window_idx long, n_rows long, tt_sum double, tt_n long, tt_min double, tt_max double, part long"
 
 
 def window_partials(rows: DataFrame, seconds: int | float, partition_seconds: int = DEFAULT_PARTITION_SECONDS,
@@ -30,7 +31,7 @@ def _sum_partials(log: DataFrame) -> DataFrame:
 
 
 def window_table(spark: SparkSession, path: str) -> PartitionedUpsertTable:
-    return PartitionedUpsertTable(spark, path, _sum_partials)
+    return PartitionedUpsertTable(spark, path, _sum_partials, totals=True)
 
 
 def upsert_window_batch(batch: DataFrame, table_path: str, batch_id: int, seconds: int | float = 300,
@@ -42,7 +43,7 @@ def upsert_window_batch(batch: DataFrame, table_path: str, batch_id: int, second
 
 def read_window_aggregate(spark: SparkSession, table_path: str, seconds: int | float = 300) -> DataFrame:
     """The stored aggregate: one row per link and non-empty window."""
-    stored = spark.read.parquet(f"{table_path.rstrip('/')}/current")
+    stored = stored_rows(spark, table_path, STORED)
     start, end = window_start_end("window_idx", seconds)
     return stored.select("link_id", start.alias("window_start"), end.alias("window_end"), "n_rows",
                          F.when(F.col("tt_n") > 0, F.col("tt_sum") / F.col("tt_n")).alias("travel_time"))
@@ -50,7 +51,7 @@ def read_window_aggregate(spark: SparkSession, table_path: str, seconds: int | f
 
 def read_hourly_profile(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored hourly profile: volume and min/avg/max travel time per link and hour."""
-    stored = spark.read.parquet(f"{table_path.rstrip('/')}/current")
+    stored = stored_rows(spark, table_path, STORED)
     return stored.select("link_id", F.col("window_idx").cast("int").alias("hour"),
                          F.col("n_rows").alias("volume"),
                          F.col("tt_min").alias("min_travel_time"),
