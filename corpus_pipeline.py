@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadtime.llm.contamination import find_contamination
 from roadtime.llm.mixing import mix_sources, quality_weights
 from roadtime.llm.passages import remove_repeated_passages
+from roadtime.llm.repeats import numbered_rows
 from roadtime.llm.simhash import simhash_groups
 from roadtime.llm.toxicity import score_severity, toxicity_model
 from roadtime.session import scratch_root
@@ -28,9 +29,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    first = simhash_groups(docs, shingle=3, max_distance=3).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One row of each near-duplicate group: the one with the smallest id.
+
+    Rows without an id are grouped by their text like any other and stay only
+    if no row of their group has an id. Of repeated rows, one stays.
+    """
+    rows = numbered_rows(docs, "row")
+    groups = simhash_groups(rows, id_column="row", shingle=3, max_distance=3)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -52,17 +52,26 @@ def window_runs(symbols: SpanHashes, row_ends: np.ndarray, window: int, anchor:
     return row, start, stop - start, least[start], symbols(start, stop + window - 1)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """The rows, written once to the session's shared scratch folder.
 
     Joins read them as a plain table, so that Spark can split a side on which
     one key has very many rows.
     """
     folder = f"{scratch_root(rows.sparkSession)}/repeats-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.parquet(folder)
 
 
+def numbered_rows(rows: DataFrame, column: str) -> DataFrame:
+    """The rows with a number each, never null and never the same.
+
+    They are stored, since Spark may number them differently when it computes
+    them again, and packed tightly, since they hold whole texts.
+    """
+    return stored(rows.withColumn(column, F.monotonically_increasing_id()), "zstd")
+
+
 def shared_anchor_runs(runs: DataFrame) -> DataFrame:
     """The runs whose anchor occurs more than once, from a stored table.
 
