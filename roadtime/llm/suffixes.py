@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtime.llm.repeats import RUN_SCHEMA, repeated_runs, shared_anchor_runs, window_runs
+from roadtime.llm.repeats import RUN_SCHEMA, numbered_rows, repeated_runs, shared_anchor_runs, window_runs
 from roadtime.llm.text import SpanHashes, text_blocks
 from roadtime.sources.tables import table_path
 
@@ -84,9 +84,11 @@ def remove_repeated_strings(documents: DataFrame, *, id_column: str = "doc_id",
     go, judged on the texts as given. ``kept`` is binary, since a cut can fall
     inside a character, and ``n_spans`` counts the stretches that went. Null
     texts are empty; texts shorter than ``length`` stay whole. Ids are integers
-    and name one text each: of repeated rows, all copies go.
+    and are only passed on: each row is a text of its own, also if its id is
+    null or repeated, so of repeated rows all copies go.
     """
-    docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    named = numbered_rows(documents.select(F.col(id_column).cast("long").alias("name"), F.col(text_column).alias("text")), "id")
+    docs = named.select("id", "text")
     region = F.collect_set(F.struct("at", "windows")).alias("regions")
     positions, repeated, prefix = docs, [], min(FIRST_PREFIX, length)
     while True:
@@ -98,7 +100,7 @@ def remove_repeated_strings(documents: DataFrame, *, id_column: str = "doc_id",
         positions = docs.join(found.where("crowded and id = first_id").groupBy("id").agg(region), "id")
         prefix = min(2 * prefix, length)
     regions = reduce(DataFrame.unionByName, repeated).groupBy("id").agg(region)
-    return (docs.join(regions, "id", "left")
+    return (named.join(regions, "id", "left").select(F.col("name").alias("id"), "text", "regions")
             .mapInArrow(_cut(length), "id long, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("id", id_column))
 
 

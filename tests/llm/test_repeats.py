@@ -67,3 +67,17 @@ def test_repeated_rows_keep_their_words(spark):
     text = " ".join(map(str, range(30)))
     rows = spark.createDataFrame([(1, text, None, None), (1, text, None, None), (None, text, None, None)], SCHEMA)
     assert [r.n_removed for r in remove_repeated_passages(rows).collect()] == [0, 0, 0]
+
+
+def test_strings_go_whatever_the_ids(spark):
+    rng = random.Random(8)
+    own = ["".join(rng.choices("abcdefgh", k=300)) for _ in range(6)]
+    shared = "".join(rng.choices("abcdefgh", k=450))
+    texts = [(None, own[0] + shared), (None, own[1] + shared[20:420]), (4, own[2] + shared[100:]), (4, own[3]), (None, own[4]), (5, own[5]), (5, own[5])]
+    got = remove_repeated_strings(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    count = Counter(t[k:k + 200] for _, t in texts for k in range(len(t) - 199))
+    want = Counter()
+    for i, text in texts:
+        gone = {j for k in range(len(text) - 199) if count[text[k:k + 200]] > 1 for j in range(k, k + 200)}
+        want[i, "".join(c for k, c in enumerate(text) if k not in gone)] += 1
+    assert Counter((r.doc_id, bytes(r.kept).decode()) for r in got) == want
