@@ -2,9 +2,9 @@
 
 A position's rank is the name of the bytes that follow it. Spark first groups
 positions by the rank of a short prefix; a position whose rank is unique
-starts no repeat and drops out. The others are ranked again by the pair of
-names at offset 0 and at the length so far, which doubles the prefix, until
-it passes the length that counts as a repeat.
+starts no repeat and drops out. The others are ranked again by a prefix of
+twice the length, hashed anew from the text, until it reaches the length that
+counts as a repeat.
 
 Positions are sampled so that each string of that length has one (see
 ``repeats``), and positions that are followed by wholly equal text are settled
