@@ -1,10 +1,10 @@
 """Remove passages that an earlier document already holds.
 
 Runs of word windows are compared by hash across the corpus to confirm which
-phrases recur and which document has each one first. The documents are then
-streamed in shards: the phrases confirmed for a shard are compiled into an
-Aho-Corasick automaton over word numbers, and every occurrence that it finds
-of a phrase owned by an earlier document is cut.
+phrases recur, where they stand and which document has each one first. Blocks
+of documents then get the phrases located in them, compiled into an Aho-Corasick
+automaton over word numbers, and each occurrence of a phrase owned by an earlier
+document is cut.
 """
 
 from __future__ import annotations
