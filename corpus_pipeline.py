@@ -2,7 +2,10 @@
 
 Each stage takes (spark, documents, tables folder) and returns a DataFrame;
 ``run`` writes it as Parquet and hands the stored table to the next stage. All
-stages but the last return the columns of the documents table.
+stages but the last return the columns of the documents table, whatever their
+names: those that a stage does not use come back as they were. Texts that are
+null or empty are neither toxic nor contaminated; they are copies of each other,
+of which the near-duplicate stage keeps one, as it does of repeated rows.
 """
 
 from __future__ import annotations
@@ -22,10 +25,24 @@ from roadtime.session import scratch_root
 from roadtime.sources.tables import table_path
 
 
+USED = ("doc_id", "text", "source")
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """The columns that stages use, and all others in one, out of reach of columns that stages add."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in USED]
+    return docs.select(*(c for c in docs.columns if c in USED), F.struct(*others or [F.lit(None).alias("none")]).alias("others"))
+
+
+def _together(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns as they were before :func:`_apart`."""
+    return docs.select(*(F.col(c) if c in USED else F.col(f"others.`{c}`").alias(c) for c in columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are more likely harmless than toxic."""
     model = toxicity_model(docs, spark.read.parquet(table_path(tables_dir, "labels")))
-    return score_severity(docs, model).where("not toxic").select(docs.columns)
+    return _together(score_severity(_apart(docs), model).where("not toxic"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,23 +51,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Rows without an id are grouped by their text like any other and stay only
     if no row of their group has an id. Of repeated rows, one stays.
     """
-    rows = numbered_rows(docs, "row")
+    rows = numbered_rows(_apart(docs), "row")
     groups = simhash_groups(rows, id_column="row", shingle=3, max_distance=3)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
     kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first).select("first.row")
-    return rows.join(kept, "row", "left_semi").select(docs.columns)
+    return _together(rows.join(kept, "row", "left_semi"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages that an earlier document holds."""
-    kept = remove_repeated_passages(docs)
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Documents without passages that an earlier document holds. ``n_chars``,
+    if there is such a column, counts what is left."""
+    kept = _together(remove_repeated_passages(_apart(docs)), docs.columns)
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no telling share of benchmark text."""
-    found = find_contamination(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
-    return found.where("not contaminated").select(docs.columns)
+    found = find_contamination(_apart(docs), spark.read.parquet(table_path(tables_dir, "benchmark")))
+    return _together(found.where("not contaminated"), docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from collections import Counter
 
-from corpus_pipeline import drop_near_duplicates
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, drop_near_duplicates
 
 
 def test_one_row_of_each_near_duplicate_group_stays(spark):
@@ -13,3 +15,15 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert got.columns == rows.columns
     assert Counter((r.doc_id, r.text.lower(), r.source) for r in got.collect()) == Counter(
         (i, text, "kept") for i, text in [(None, a), (None, b), (7, c), (2, d), (2, e)])
+
+
+def test_stages_return_columns_named_like_their_own(spark, sf_small):
+    names = ["row", "n_words", "N_Removed", "toxic", "severity", "items", "n_hit", "contaminated", "component_id", "id", "rest", "others", "_"]
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").drop("n_chars")
+    docs = docs.select("*", *(F.concat(F.lit(name), F.lit(" of "), "doc_id").alias(name) for name in names))
+    for name, stage in STAGES[:-1]:
+        kept = stage(spark, docs, sf_small)
+        assert kept.columns == docs.columns, name
+        rows = kept.collect()
+        assert len(rows) > 100 and all(r[n] == f"{n} of {r.doc_id}" for r in rows for n in names), name
+    assert STAGES[-1][1](spark, docs, sf_small).count() == docs.count()
