@@ -41,3 +41,14 @@ def scratch_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path under the scratch folder that no other run uses."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str = "table") -> DataFrame:
+    """``df``, written to a new scratch folder and read back.
+
+    Unlike a checkpoint, the table brings along nothing that Spark has inferred
+    about its columns. In loops, such knowledge can outgrow the data.
+    """
+    folder = new_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
