@@ -1,10 +1,10 @@
 """Occupancy of neighbouring links, by time bucket and area of the network.
 
-Links are dealt to areas of similar size. A task gets one area in one time
-bucket: the lookups made on its links, the neighbour lists of those links, and
-the traffic of just the links that these lists name. So neither the network
-nor the traffic ever has to fit one task, and a link with much traffic is
-spread over time. The lookups of all neighbours happen inside the task, in
+Links are dealt to areas of similar size. A task gets one area for a slice of
+time: the lookups made on its links, the neighbour lists of those links, and the
+traffic of just the links that these lists name. Spark counts these rows first
+and cuts time so that slices hold about equally many. More traffic on the same
+network makes more slices, not larger ones. The lookups of all neighbours happen inside the task, in
 NumPy, and are never shuffled.
 """
 
@@ -19,9 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtime.schema import DIRECTIONS, STATS
+from roadtime.session import cut_lineage
 
 N_STATS = len(STATS)
-BUCKET_SECONDS = 3600
+# Time steps, of which a task gets as many in a row as hold about SLICE_ROWS rows.
+BUCKET_SECONDS = 300
+SLICE_ROWS = 200_000
 AREA_LINKS = 2000
 # Lookups whose neighbours are expanded at once within a task.
 CHUNK_LOOKUPS = 5000
@@ -92,11 +95,12 @@ def _occupancy(traffic: pd.DataFrame):
     return at
 
 
-def area_stats(traffic: pd.DataFrame, lookups: pd.DataFrame, n_codes: int) -> pd.DataFrame:
-    """Own and neighbour occupancy for the lookups of one area and time bucket.
+def area_stats(traffic: pd.DataFrame, lookups: pd.DataFrame, n_codes: int, totals_only: bool = False) -> pd.DataFrame:
+    """Own and neighbour occupancy for the lookups of one area and slice of time.
 
     ``lookups`` has one row per link: its times, and its neighbours with the
-    code of their direction and level, sorted by code.
+    code of their direction and level, sorted by code. ``totals_only`` gives just
+    the total per direction and level.
     """
     occupancy = _occupancy(traffic)
     count = lookups["times"].map(len).to_numpy(np.int64)
@@ -114,28 +118,47 @@ def area_stats(traffic: pd.DataFrame, lookups: pd.DataFrame, n_codes: int) -> pd
         lookup = np.repeat(np.arange(len(own)), pairs)
         pair = np.arange(pairs.sum()) + np.repeat(start[own] - np.cumsum(pairs) + pairs, pairs)
         value = occupancy(neighbours[pair], t[lookup])
-        stats.append(_segment_stats(value, lookup * n_codes + codes[pair], len(own) * n_codes).reshape(len(own), -1))
+        segment, segments = lookup * n_codes + codes[pair], len(own) * n_codes
+        found = np.bincount(segment, value, segments) if totals_only else _segment_stats(value, segment, segments)
+        stats.append(found.reshape(len(own), -1))
     return pd.DataFrame({"link_id": links[owner], "t": times, "occupied": occupancy(links[owner], times),
                          "neighbour_veh": [row for block in stats for row in block]})
 
 
-def _areas(neighbours: DataFrame, area_links: int) -> Column:
-    """The area of ``link_id``: ranges of ids that hold about ``area_links`` links."""
+def id_range_areas(neighbours: DataFrame, area_links: int = AREA_LINKS) -> DataFrame:
+    """(link_id, area): ranges of link ids that hold about ``area_links`` links."""
     links = neighbours.select("link_id").distinct()
     areas = -(-links.count() // area_links)
     cuts = links.approxQuantile("link_id", [k / areas for k in range(1, areas)], 0.1 / areas) if areas > 1 else []
-    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col("link_id"))) if cuts else F.lit(0)
+    return links.select("link_id", F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col("link_id"))).alias("area") if cuts else F.lit(0).alias("area"))
 
 
-def neighbour_occupancy(events: DataFrame, probes: DataFrame, neighbours: DataFrame, levels: int,
-                        bucket_seconds: float = BUCKET_SECONDS, area_links: int = AREA_LINKS) -> DataFrame:
+def _slices(lookups: DataFrame, traffic: DataFrame, slice_rows: int) -> DataFrame:
+    """(area, b, slice, first): consecutive time steps of an area, joined to slices.
+
+    Both inputs have (area, b, n). A slice ends once it holds ``slice_rows`` lookups
+    and traffic rows. Slices without lookups are left out.
+    """
+    steps = (lookups.select("area", "b", "n", F.col("n").alias("asked")).unionByName(traffic.select("area", "b", "n", F.lit(0).cast("long").alias("asked")))
+             .groupBy("area", "b").agg(F.sum("n").alias("n"), F.sum("asked").alias("asked")))
+    before = F.sum("n").over(Window.partitionBy("area").orderBy("b")) - F.col("n")
+    steps = steps.withColumn("slice", F.floor(before / slice_rows))
+    own = Window.partitionBy("area", "slice")
+    return (steps.withColumns({"first": F.min("b").over(own), "asked": F.sum("asked").over(own)}).where("asked > 0")
+            .select("area", "b", "slice", "first"))
+
+
+def neighbour_occupancy(events: DataFrame, probes: DataFrame, neighbours: DataFrame, levels: int, bucket_seconds: float = BUCKET_SECONDS,
+                        areas: DataFrame | None = None, slice_rows: int = SLICE_ROWS, totals_only: bool = False) -> DataFrame:
     """(link_id, t, occupied, neighbour_veh) for every distinct (link_id, t) of ``probes``.
 
     ``events`` has (link_id, time, net); ``neighbours`` has (link_id, code,
-    neighbour_id). Times may be any number, infinite ones included.
+    neighbour_id). Times may be any number, infinite ones included. ``areas``
+    (link_id, area) says which links are handled together; links that it does
+    not name form one more area.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    area = _areas(neighbours, area_links)
+    areas = id_range_areas(neighbours) if areas is None else areas
 
     def bucket(time: str) -> Column:
         return F.floor(F.least(F.greatest(F.col(time) / bucket_seconds, F.lit(-1e15)), F.lit(1e15)))
@@ -143,28 +166,35 @@ def neighbour_occupancy(events: DataFrame, probes: DataFrame, neighbours: DataFr
     listed = F.array_sort(F.collect_list(F.struct("code", "neighbour_id")))
     lists = (neighbours.groupBy("link_id").agg(listed.alias("n"))
              .select("link_id", F.col("n.neighbour_id").alias("neighbours"), F.col("n.code").alias("codes")))
-    lookups = (probes.select("link_id", "t").distinct().groupBy(bucket("t").alias("b"), "link_id")
-               .agg(F.collect_list("t").alias("times")).withColumn("area", area))
-    wanted = (lookups.select("b", "area").distinct()
-              .join(neighbours.select(area.alias("area"), F.col("neighbour_id").alias("link_id")).distinct(), "area")
-              .unionByName(lookups.select("b", "area", "link_id")).distinct())
-
-    events = events.withColumn("b", bucket("time"))
-    moves = events.groupBy("link_id", "b").agg(F.sum("net").alias("net"))
+    lookups = (probes.select("link_id", "t").distinct().join(areas, "link_id", "left")
+               .withColumns({"area": F.coalesce("area", F.lit(-1)), "b": bucket("t")}))
+    named = cut_lineage(neighbours.join(areas, "link_id", "left").select(F.coalesce("area", F.lit(-1)).alias("area"), F.col("neighbour_id").alias("link_id"))
+                        .unionByName(lookups.select("area", "link_id")).distinct())
+
+    # Vehicles that move at the same time on a link make one row, so that even a
+    # busy link has few rows in a time step.
+    moves = cut_lineage(events.groupBy("link_id", "time").agg(F.sum("net").alias("net")).where("net != 0").withColumn("b", bucket("time")))
+    steps = moves.groupBy("link_id", "b").agg(F.sum("net").alias("net"), F.count("*").alias("n"))
+    slices = cut_lineage(_slices(lookups.groupBy("area", "b").agg(F.count("*").alias("n")),
+                                 steps.join(named, "link_id").groupBy("area", "b").agg(F.sum("n").alias("n")), slice_rows))
+
+    starts = slices.select("area", "slice", F.col("first").alias("b")).distinct().join(named, "area")
     earlier = Window.partitionBy("link_id").orderBy("b").rangeBetween(Window.unboundedPreceding, -1)
-    carried = (wanted.select("link_id", "b").distinct().withColumns({"net": F.lit(0).cast("long"), "asked": F.lit(True)})
-               .unionByName(moves.withColumn("asked", F.lit(False)))
-               .withColumn("net", F.sum("net").over(earlier)).where("asked and net != 0")
-               .select("link_id", "b", F.lit(None).cast("double").alias("time"), "net"))
-    traffic = events.select("link_id", "b", "time", "net").unionByName(carried).join(wanted, ["link_id", "b"])
-    traffic = traffic.select(*(F.col(c).alias(c) for c in traffic.columns))  # columns of its own, apart from those of lookups
-
-    lookups = lookups.join(lists, "link_id", "left").withColumns({
-        "neighbours": F.coalesce("neighbours", F.array().cast("array<long>")), "codes": F.coalesce("codes", F.array().cast("array<int>"))})
+    carried = (starts.select("link_id", "b").distinct().withColumns({"net": F.lit(0).cast("long"), "asked": F.lit(True)})
+               .unionByName(steps.select("link_id", "b", "net", F.lit(False).alias("asked")))
+               .withColumn("net", F.sum("net").over(earlier)).where("asked and net != 0"))
+    columns = ["area", "slice", "link_id", "time", "net"]
+    traffic = (moves.join(named, "link_id").join(slices, ["area", "b"]).select(*columns)
+               .unionByName(starts.join(carried, ["link_id", "b"]).withColumn("time", F.lit(None).cast("double")).select(*columns)))
+    traffic = traffic.select(*(F.col(c).alias(c) for c in columns))  # columns of its own, apart from those of lookups
+
+    lookups = (lookups.join(slices, ["area", "b"]).groupBy("area", "slice", "link_id").agg(F.collect_list("t").alias("times"))
+               .join(lists, "link_id", "left").withColumns({
+                   "neighbours": F.coalesce("neighbours", F.array().cast("array<long>")), "codes": F.coalesce("codes", F.array().cast("array<int>"))}))
     n_codes = len(DIRECTIONS) * levels
 
     def run(traffic: pd.DataFrame, lookups: pd.DataFrame) -> pd.DataFrame:
-        return area_stats(traffic, lookups, n_codes)
+        return area_stats(traffic, lookups, n_codes, totals_only)
 
-    return traffic.groupBy("b", "area").cogroup(lookups.groupBy("b", "area")).applyInPandas(
+    return traffic.groupBy("area", "slice").cogroup(lookups.groupBy("area", "slice")).applyInPandas(
         run, "link_id long, t double, occupied double, neighbour_veh array<double>")

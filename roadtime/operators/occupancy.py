@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtime.functions.windows import has_time
-from roadtime.operators.neighbour_traffic import AREA_LINKS, BUCKET_SECONDS, neighbour_occupancy
+from roadtime.operators.neighbour_traffic import BUCKET_SECONDS, SLICE_ROWS, neighbour_occupancy
 from roadtime.schema import DEFAULT_LEVELS, DIRECTIONS
 
 DEFAULT_BUCKET_SECONDS = 600
@@ -113,22 +113,24 @@ def _group_code(direction: F.Column, level: F.Column, levels: int) -> F.Column:
 
 def traversal_features(traversals: DataFrame, neighbours: DataFrame, levels: int = DEFAULT_LEVELS,
                        probe_links: DataFrame | None = None, bucket_seconds: float = BUCKET_SECONDS,
-                       area_links: int = AREA_LINKS) -> DataFrame:
+                       areas: DataFrame | None = None, slice_rows: int = SLICE_ROWS, totals_only: bool = False) -> DataFrame:
     """Usable rows with vehicles_on_road and neighbour_veh: 6 statistics per
     direction and level of the neighbours' occupancy at the row's enter time
     (idle neighbours count 0, empty levels give 0).
 
     ``probe_links`` (a ``link_id`` column) limits the output to rows of those
     links; occupancy still counts the traffic of every link, so a cohort's
-    features cost only the cohort's own rows. Bucket and area sizes bound what
-    one task holds and don't change the result.
+    features cost only the cohort's own rows. ``slice_rows`` bounds what one task
+    holds. It does not change the result, nor do ``bucket_seconds`` and ``areas``
+    (link_id, area), by default ranges of ids; compact areas copy less traffic
+    between tasks. With ``totals_only``, neighbour_veh holds just the totals.
     """
     usable = usable_traversals(traversals)
     wanted = usable if probe_links is None else usable.join(probe_links.select("link_id"), "link_id", "left_semi")
     coded = neighbours.select("link_id", _group_code(F.col("direction"), F.col("level"), levels).cast("int").alias("code"),
                               "neighbour_id")
     found = neighbour_occupancy(occupancy_events(usable), wanted.select("link_id", F.col("enter_time").alias("t")),
-                                coded, levels, bucket_seconds, area_links).withColumnRenamed("t", "enter_time")
+                                coded, levels, bucket_seconds, areas, slice_rows, totals_only).withColumnRenamed("t", "enter_time")
     own = F.when(F.col("enter_time") < F.col("leave_time"), 1).otherwise(0)
     return wanted.join(found, ["link_id", "enter_time"]).select(
         *_TRAVERSAL_COLUMNS, (F.col("occupied") - own).cast("double").alias("vehicles_on_road"), "neighbour_veh")

@@ -19,24 +19,26 @@ from roadtime.schema import (
 )
 
 
-def _measure_columns(levels: int) -> list[Column]:
-    """The 11 (for 5 levels) traffic measures of a traversal feature row."""
+def _measure_columns(levels: int, stats: int) -> list[Column]:
+    """The 11 (for 5 levels) traffic measures of a traversal feature row, which
+    has ``stats`` values per direction and level, the total first."""
     cols = [F.col("vehicles_on_road")]
     for d_idx, _ in enumerate(DIRECTIONS):
         for k in range(1, levels + 1):
-            cols.append(F.col("neighbour_veh")[(d_idx * levels + (k - 1)) * len(STATS)])
+            cols.append(F.col("neighbour_veh")[(d_idx * levels + (k - 1)) * stats])
     return [c.alias(n) for c, n in zip(cols, traffic_measures(levels))]
 
 
-def window_aggregate(features: DataFrame, seconds: int | float = 300, levels: int = DEFAULT_LEVELS) -> DataFrame:
+def window_aggregate(features: DataFrame, seconds: int | float = 300, levels: int = DEFAULT_LEVELS, totals_only: bool = False) -> DataFrame:
     """Per link and tumbling leave-time window: mean travel_time (the label) and
-    min_, max_, avg_, mean_ and sum_ of every traffic measure.
+    min_, max_, avg_, mean_ and sum_ of every traffic measure. ``totals_only`` is
+    as it was for the traversal features.
 
     One hash aggregate with partial aggregation; avg_ and mean_ are the same
     aggregate and Spark computes it once.
     """
     rows = features.where(has_time("leave_time")).select(
-        "link_id", window_index("leave_time", seconds).alias("window_idx"), "travel_time", *_measure_columns(levels))
+        "link_id", window_index("leave_time", seconds).alias("window_idx"), "travel_time", *_measure_columns(levels, 1 if totals_only else len(STATS)))
     aggs = [F.avg("travel_time").alias("travel_time")]
     for m in traffic_measures(levels):
         aggs += [F.min(m).alias(f"min_{m}"), F.max(m).alias(f"max_{m}"), F.avg(m).alias(f"avg_{m}"),

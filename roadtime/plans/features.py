@@ -72,8 +72,8 @@ def _training_inputs(spark: SparkSession, tables_dir: str, window: int | str, le
                      probe_links: DataFrame | None = None):
     links = cut_lineage(read_road_links(spark, tables_dir))
     nbrs = cut_lineage(nw.link_neighbours(links, levels))
-    feats = oc.traversal_features(read_traversals(spark, tables_dir), nbrs, levels, probe_links=probe_links)
-    agg = tn.window_aggregate(feats, duration_seconds(window), levels)
+    feats = oc.traversal_features(read_traversals(spark, tables_dir), nbrs, levels, probe_links=probe_links, totals_only=True)
+    agg = tn.window_aggregate(feats, duration_seconds(window), levels, totals_only=True)
     return links, nbrs, agg
 
 

@@ -2,9 +2,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadtime.operators import network as nw
 from roadtime.operators import occupancy as oc
+from roadtime.operators.neighbour_traffic import _slices
 
 TRAV = "link_id bigint, vehicle_id string, travel_time double, enter_time double, leave_time double"
 LINKS = ("link_id bigint, from_node bigint, to_node bigint, length double, capacity double, "
@@ -87,8 +89,8 @@ def brute_force_neighbour_stats(rows, neighbours, levels=5):
     return out
 
 
-@pytest.mark.parametrize("area_links", [1, 2000])
-def test_neighbour_occupancy_equals_brute_force(spark, area_links):
+@pytest.mark.parametrize("own_areas", [True, False])
+def test_neighbour_occupancy_equals_brute_force(spark, own_areas):
     rows = random_rows(2, n=250, links=(1, 2, 3, 4, 5, 99))
     # one leaves in the far future and one never does
     rows += [(2, "far", 1.0, 50.0, 1e13), (3, "never", 1.0, 60.0, float("inf"))]
@@ -96,7 +98,8 @@ def test_neighbour_occupancy_equals_brute_force(spark, area_links):
     nbrs = nw.link_neighbours(links, 5)
     neighbours = [tuple(r) for r in nbrs.collect()]
     want = brute_force_neighbour_stats(rows, neighbours)
-    feats = oc.traversal_features(spark.createDataFrame(rows, TRAV), nbrs, 5, bucket_seconds=50, area_links=area_links)
+    feats = oc.traversal_features(spark.createDataFrame(rows, TRAV), nbrs, 5, bucket_seconds=7, slice_rows=60,
+                                  areas=links.select("link_id", (F.col("link_id") % 3).alias("area")) if own_areas else None)
     got = {(r.link_id, r.vehicle_id, r.travel_time, r.enter_time, r.leave_time): list(r.neighbour_veh)
            for r in feats.collect()}
     assert set(got) == set(want)
@@ -104,6 +107,25 @@ def test_neighbour_occupancy_equals_brute_force(spark, area_links):
         assert got[key] == pytest.approx(values, abs=1e-9), key
 
 
+def test_totals_alone_equal_those_among_all_statistics(spark):
+    rows = spark.createDataFrame(random_rows(6, n=200, links=(1, 2, 3, 4, 5)), TRAV)
+    nbrs = nw.link_neighbours(_network(spark), 5)
+    every = oc.traversal_features(rows, nbrs, 5).withColumn("neighbour_veh", F.expr("transform(sequence(0, 9), k -> neighbour_veh[6 * k])"))
+    totals = oc.traversal_features(rows, nbrs, 5, totals_only=True)
+    assert every.exceptAll(totals).count() == 0 and totals.exceptAll(every).count() == 0
+
+
+def test_more_traffic_makes_more_slices_not_larger_ones(spark):
+    """One busy hour, with ten times as many rows in the second case."""
+    largest = []
+    for rows in (3000, 30000):
+        steps = spark.range(60).select(F.lit(0).alias("area"), F.col("id").alias("b"), F.lit(rows // 120).cast("long").alias("n"))
+        sliced = _slices(steps, steps, 1000).join(steps, ["area", "b"]).groupBy("slice").agg((2 * F.sum("n")).alias("n")).collect()
+        assert len(sliced) == rows // 1000
+        largest.append(max(r.n for r in sliced))
+    assert max(largest) <= 1500
+
+
 def test_buckets_do_not_change_results(spark):
     rows = random_rows(3, n=200, links=(1, 2, 3, 4, 5))
     nbrs = nw.link_neighbours(_network(spark), 5)
