@@ -73,7 +73,7 @@ _NUMBER = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan))$"
 def parse_number(text: Column | str) -> Column:
     """Text to double: surrounding white space ignored, decimal and exponent
     forms read, ``NaN`` is NaN, anything else that is not a number is NULL."""
-    trimmed = F.trim(_col(text))
+    trimmed = F.btrim(_col(text), F.lit(" \t\n\x0b\x0c\r"))
     return F.when(trimmed.rlike(_NUMBER), trimmed.try_cast("double"))
 
 

@@ -71,6 +71,15 @@ def window_start_end(index_col: Column | str, seconds: int | float) -> tuple[Col
     return start, end
 
 
+def has_window(time_col: Column | str) -> Column:
+    """True when a time has a window: it is a number that timestamps reach.
+
+    Infinite times and those beyond 2.5e11 seconds, near the year 9900, have none.
+    """
+    t = F.col(time_col) if isinstance(time_col, str) else time_col
+    return has_time(t) & (F.abs(t) <= 2.5e11)
+
+
 def has_time(time_col: Column | str) -> Column:
     """True when a time is neither NULL nor NaN."""
     t = F.col(time_col) if isinstance(time_col, str) else time_col

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtime.functions.windows import has_time, window_index
+from roadtime.functions.windows import has_window, window_index
 
 _WHOLE = r"^[+-]?[0-9]+$"
 
@@ -57,7 +57,7 @@ def cohort_coverage(ids: DataFrame, links: DataFrame, traversals: DataFrame, sec
     (missing, idle or ready). Traversals are restricted to the cohort before
     they are aggregated."""
     cohort_rows = restrict_to_links(traversals, ids)
-    widx = F.when(has_time("leave_time"), window_index("leave_time", seconds))
+    widx = F.when(has_window("leave_time"), window_index("leave_time", seconds))
     traffic = cohort_rows.groupBy("link_id").agg(F.count(F.lit(1)).alias("n_rows"),
                                                  F.countDistinct(widx).alias("n_windows"))
     known = links.select("link_id").distinct().withColumn("in_network", F.lit(True))

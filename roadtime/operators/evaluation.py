@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +21,11 @@ def add_errors(df: DataFrame, label: str = "travel_time", prediction: str | None
     return df.withColumns({"absErr": abs_error(label, pred), "percentErr": percent_error(label, pred)})
 
 
-def error_report(scored: DataFrame, label: str = "travel_time", keep_all: bool = False) -> DataFrame:
-    """Keys, label, prediction and both errors, each column once; with
-    ``keep_all`` the other columns follow."""
-    head = [c for c in SCORED_COLUMNS if c in scored.columns]
-    if label != "travel_time":
-        head = [c for c in ("link_id", label, f"Predicted{label}", "absErr", "percentErr") if c in scored.columns]
-    rest = [c for c in scored.columns if c not in head] if keep_all else []
-    return scored.select(*head, *rest)
+def error_report(rankings: DataFrame, training: DataFrame) -> DataFrame:
+    """Ranked predictions beside all that the model knew about them: the
+    features and flow ratios of the training row of the same link and window."""
+    known = training.select("link_id", "window_start", "features", "flow_capacity_out_in_ratio")
+    return rankings.join(known, ["link_id", "window_start"]).select("ranking", "rank", *SCORED_COLUMNS, "features", "flow_capacity_out_in_ratio")
 
 
 def score_freeflow(traversals: DataFrame, links: DataFrame, seconds: int | float = 300) -> DataFrame:
@@ -89,6 +87,13 @@ def _ranked(scored: DataFrame, primary: list[Column], k: int) -> DataFrame:
     return top.select("rank", *[c for c in scored.columns])
 
 
+def error_rankings(scored: DataFrame, k: int = 10) -> DataFrame:
+    """The four rankings of up to k rows each, in one table with a ``ranking`` column."""
+    parts = {"worst": worst_predictions, "best": best_predictions, "overpredicted": most_overpredicted, "underpredicted": most_underpredicted}
+    ranked_rows = [rank(scored, k).select(F.lit(name).alias("ranking"), "*") for name, rank in parts.items()]
+    return reduce(DataFrame.unionByName, ranked_rows)
+
+
 def preview(scored: DataFrame, n: int = 50) -> DataFrame:
     """Any n scored rows, in no defined order."""
     return scored.limit(n)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtime.functions.windows import has_time, window_index
+from roadtime.functions.windows import has_time, has_window, window_index
 
 
 def travel_time_quantiles(traversals: DataFrame, quantiles=(0.5, 0.9, 0.95), accuracy: int = 10000) -> DataFrame:
@@ -35,5 +35,5 @@ def distinct_vehicles_per_hour(traversals: DataFrame) -> DataFrame:
     Rows of one vehicle are merged first, which spreads a busy link over tasks.
     """
     hour = window_index("leave_time", 3600).cast("int").alias("hour")
-    per_vehicle = traversals.where(has_time("leave_time")).groupBy("link_id", hour, "vehicle_id").agg(F.count("*").alias("n"))
+    per_vehicle = traversals.where(has_window("leave_time")).groupBy("link_id", hour, "vehicle_id").agg(F.count("*").alias("n"))
     return per_vehicle.groupBy("link_id", "hour").agg(F.sum("n").alias("n_rows"), F.count("vehicle_id").alias("n_vehicles"))

@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtime.functions.scalars import is_finite
-from roadtime.functions.windows import has_time, window_index, window_start_end
+from roadtime.functions.windows import has_time, has_window, window_index, window_start_end
 
 
 def _window_rows(traversals: DataFrame, seconds: int | float) -> DataFrame:
     """Rows with a usable leave_time and the index of their leave-time window."""
-    return (traversals.where(has_time("leave_time"))
+    return (traversals.where(has_window("leave_time"))
             .withColumn("window_idx", window_index("leave_time", seconds)))
 
 
@@ -146,7 +146,7 @@ def multi_duration_window_counts(traversals: DataFrame,
     if not durations:
         raise ValueError("at least one window length is needed")
     lengths = F.array(*[F.lit(int(d)) for d in durations])
-    rows = (traversals.where(has_time("leave_time"))
+    rows = (traversals.where(has_window("leave_time"))
             .select("link_id", "travel_time", "leave_time", F.explode(lengths).alias("duration_s")))
     grouped = (rows.groupBy("duration_s", "link_id",
                             F.floor(F.col("leave_time") / F.col("duration_s")).alias("window_idx"))
@@ -187,7 +187,7 @@ def link_speed_profile(traversals: DataFrame, links: DataFrame) -> DataFrame:
     the two. Only links of the network with a known length take part; the
     per-(link, hour) sums are aggregated before the network is joined back."""
     attrs = links.select("link_id", "length", "free_speed").where(F.col("length").isNotNull())
-    moving = (traversals.where(has_time("leave_time") & has_time("travel_time") & (F.col("travel_time") > 0))
+    moving = (traversals.where(has_window("leave_time") & has_time("travel_time") & (F.col("travel_time") > 0))
               .select("link_id", F.floor(F.col("leave_time") / 3600).cast("int").alias("hour"),
                       (F.lit(1.0) / F.col("travel_time")).alias("inv_tt")))
     per_hour = moving.groupBy("link_id", "hour").agg(F.count(F.lit(1)).alias("n_rows"),

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtime.functions.windows import has_time, window_index, window_start_end
+from roadtime.functions.windows import has_time, has_window, window_index, window_start_end
 from roadtime.schema import (
     DEFAULT_LEVELS,
     DEGREE_COLUMNS,
@@ -37,7 +37,7 @@ def window_aggregate(features: DataFrame, seconds: int | float = 300, levels: in
     One hash aggregate with partial aggregation; avg_ and mean_ are the same
     aggregate and Spark computes it once.
     """
-    rows = features.where(has_time("leave_time")).select(
+    rows = features.where(has_window("leave_time")).select(
         "link_id", window_index("leave_time", seconds).alias("window_idx"), "travel_time", *_measure_columns(levels, 1 if totals_only else len(STATS)))
     aggs = [F.avg("travel_time").alias("travel_time")]
     for m in traffic_measures(levels):

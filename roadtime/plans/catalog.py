@@ -76,4 +76,10 @@ JOBS = {
     "travel_time_forecast_job": forecasts.travel_time_forecast_job,
     "complete_travel_time_table_job": forecasts.complete_travel_time_table_job,
     "tune_network_model_job": forecasts.tune_network_model_job,
+    "network_areas": network.network_areas,
+    "routable_network_job": network.routable_network_job,
+    "merged_roads": network.merged_roads,
+    "congestion_spread": movements.congestion_spread,
+    "vehicles_together": movements.vehicles_together,
+    "network_error_report_job": models.network_error_report_job,
 }

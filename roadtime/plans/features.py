@@ -78,13 +78,14 @@ def _training_inputs(spark: SparkSession, tables_dir: str, window: int | str, le
 
 
 def window_aggregate_job(spark: SparkSession, tables_dir: str, window: int | str = 300,
-                         levels: int = DEFAULT_LEVELS, base_dir: str | None = None, replace: bool = False) -> DataFrame:
+                         levels: int = DEFAULT_LEVELS, base_dir: str | None = None, replace: bool = False,
+                         single_file: bool = False) -> DataFrame:
     """Per link and tumbling leave-time window: mean travel time and 55 window
     statistics of own and neighbour occupancy. :func:`write_window_aggregate`
     stores them under ``base_dir``, or else in a new scratch folder."""
     aggregate = _training_inputs(spark, tables_dir, window, levels)[2]
     base_dir = base_dir or new_folder(spark, "window-aggregate")
-    return spark.read.parquet(write_window_aggregate(aggregate, base_dir, window, levels, replace))
+    return spark.read.parquet(write_window_aggregate(aggregate, base_dir, window, levels, replace, single_file))
 
 
 def aggregate_folder_name(window: int | str = 300, levels: int = DEFAULT_LEVELS) -> str:
@@ -93,10 +94,13 @@ def aggregate_folder_name(window: int | str = 300, levels: int = DEFAULT_LEVELS)
 
 
 def write_window_aggregate(aggregate: DataFrame, base_dir: str, window: int | str = 300,
-                           levels: int = DEFAULT_LEVELS, replace: bool = False) -> str:
+                           levels: int = DEFAULT_LEVELS, replace: bool = False, single_file: bool = False) -> str:
     """Store the window aggregate under ``base_dir/link_stats_<L>_aggregated_<D>``;
-    an existing table is an error unless ``replace`` is asked for."""
-    return write_parquet(aggregate, f"{base_dir.rstrip('/')}/{aggregate_folder_name(window, levels)}", replace)
+    an existing table is an error unless ``replace`` is asked for. ``single_file``
+    is for readers that take one file; one task then writes all rows."""
+    folder = f"{base_dir.rstrip('/')}/{aggregate_folder_name(window, levels)}"
+    # The rows are stored first, since a single output task would otherwise compute them all alone.
+    return write_parquet(cut_lineage(aggregate) if single_file else aggregate, folder, replace, 1 if single_file else None)
 
 
 def training_rows(spark: SparkSession, tables_dir: str, window: int | str = 300, levels: int = DEFAULT_LEVELS) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,7 +24,7 @@ from roadtime.plans.features import (
 )
 from roadtime.plans.network import metadata_columns
 from roadtime.schema import DEFAULT_LEVELS, feature_names
-from roadtime.session import cut_lineage, scratch_root
+from roadtime.session import cut_lineage, new_folder
 from roadtime.sources.sinks import write_parquet
 from roadtime.sources.tables import read_hourly_stats, read_road_links, read_traversals
 
@@ -63,9 +62,16 @@ def _boosted(prepared: DataFrame, preset: ln.BoostedTrees) -> tuple[object, Data
 def network_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole network-wide run, its tables stored in a new scratch folder:
     held-out predictions of the boosted model (20 rounds, depth 5, 32 bins,
-    step 0.1) trained on about 80% of link windows. :func:`run_network_job`
-    also gives the metrics, rankings and importances."""
-    return run_network_job(spark, tables_dir, f"{scratch_root(spark)}/network-{uuid.uuid4().hex}").scored
+    step 0.1) trained on about 80% of link windows. The report of the run is stored
+    beside the tables and logged; see :func:`run_network_job`."""
+    return run_network_job(spark, tables_dir, new_folder(spark, "network")).scored
+
+
+def network_error_report_job(spark: SparkSession, tables_dir: str, window: int | str = 300, k: int = 10, out_dir: str | None = None,
+                             single_file: bool = False) -> DataFrame:
+    """The k worst, best, most over- and most under-predicted test windows of the
+    network-wide model, each with the 366 features that the model saw."""
+    return run_network_job(spark, tables_dir, out_dir or new_folder(spark, "network"), window, k=k, single_file=single_file).errors
 
 
 def _network_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,15 +149,21 @@ class NetworkModelReport:
     most_overpredicted: DataFrame
     most_underpredicted: DataFrame
     importances: DataFrame
+    errors: DataFrame
     aggregate_path: str
 
 
 def run_network_job(spark: SparkSession, tables_dir: str, out_dir: str, window: int | str = 300,
-                    replace: bool = False, k: int = 10) -> NetworkModelReport:
+                    replace: bool = False, k: int = 10, single_file: bool = False) -> NetworkModelReport:
     """The whole network-wide run: build and store the link metadata, the
     traversal features and the window aggregate, join them into the training
     table, train on about 80%, and report the held-out accuracy, the k worst,
-    best, most over- and most under-predicted windows and the importances."""
+    best, most over- and most under-predicted windows and the importances.
+
+    The report is stored too, in ``report/errors`` (the rankings, with all
+    features), ``report/importances``, ``report/metrics`` and ``report/preview`` (50
+    test windows). Row count, accuracy and largest importances are logged.
+    ``single_file`` stores the window aggregate as one file."""
     base = out_dir.rstrip("/")
     links = cut_lineage(read_road_links(spark, tables_dir))
     neighbours = cut_lineage(nw.link_neighbours(links))
@@ -160,19 +172,27 @@ def run_network_job(spark: SparkSession, tables_dir: str, out_dir: str, window:
     features = cut_lineage(oc.traversal_features(read_traversals(spark, tables_dir), neighbours))
     write_parquet(traversal_feature_columns(features), f"{base}/traversal_features", replace)
     aggregate = tn.window_aggregate(features, duration_seconds(window))
-    agg_path = write_window_aggregate(aggregate, base, window, replace=replace)
+    agg_path = write_window_aggregate(aggregate, base, window, replace=replace, single_file=single_file)
     aggregate = spark.read.parquet(agg_path)
     training = tn.training_table(aggregate, metadata)
     row_count = training.count()
+    log.info("training table: %d rows", row_count)
     prepared = cut_lineage(ln.stable_layout(ln.with_vector(tn.assign_split(tn.labelled(training), 41, 0.2)),
                                             ["link_id", "window_start"]))
     model, scored = _boosted(prepared, ln.NETWORK_BOOSTED)
     scored = cut_lineage(scored)
-    return NetworkModelReport(
-        row_count=row_count, scored=scored, metrics=ev.regression_metrics(scored),
-        worst=ev.worst_predictions(scored, k), best=ev.best_predictions(scored, k),
-        most_overpredicted=ev.most_overpredicted(scored, k), most_underpredicted=ev.most_underpredicted(scored, k),
-        importances=im.tree_importances(spark, ln.last_stage(model), feature_names()), aggregate_path=agg_path)
+
+    def reported(table: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(write_parquet(table, f"{base}/report/{name}", replace))
+
+    errors = reported(ev.error_report(ev.error_rankings(scored, k), training), "errors")
+    importances = reported(im.tree_importances(spark, ln.last_stage(model), feature_names()), "importances").orderBy(F.desc("importance"), "feature")
+    reported(ev.preview(scored), "preview")
+    log.info("largest importances: %s", ", ".join(f"{r.feature} {r.importance:.4f}" for r in importances.limit(k).collect()))
+    worst, best, over, under = (errors.where(F.col("ranking") == name).select("rank", *ev.SCORED_COLUMNS).orderBy("rank")
+                                for name in ("worst", "best", "overpredicted", "underpredicted"))
+    return NetworkModelReport(row_count=row_count, scored=scored, metrics=reported(ev.regression_metrics(scored), "metrics"), worst=worst, best=best,
+                              most_overpredicted=over, most_underpredicted=under, importances=importances, errors=errors, aggregate_path=agg_path)
 
 
 # Hourly models ---------------------------------------------------------------

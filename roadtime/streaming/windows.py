@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadtime.functions.windows import has_time, window_index, window_start_end
+from roadtime.functions.windows import has_window, window_index, window_start_end
 from roadtime.streaming.store import PartitionedUpsertTable, stored_rows
 
 DEFAULT_PARTITION_SECONDS = 3600
@@ -16,7 +16,7 @@ STORED = "link_id long, window_idx long, n_rows long, tt_sum double, tt_n long,
 def window_partials(rows: DataFrame, seconds: int | float, partition_seconds: int = DEFAULT_PARTITION_SECONDS,
                     ) -> DataFrame:
     """Per (link, window) partial sums of one batch: n_rows, tt_sum, tt_n, tt_min, tt_max."""
-    grouped = (rows.where(has_time("leave_time"))
+    grouped = (rows.where(has_window("leave_time"))
                .groupBy("link_id", window_index("leave_time", seconds).alias("window_idx"))
                .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("travel_time").alias("tt_sum"),
                     F.count("travel_time").alias("tt_n"), F.min("travel_time").alias("tt_min"),

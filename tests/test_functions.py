@@ -14,6 +14,7 @@ from roadtime.functions import (
     to_indicator,
 )
 from roadtime.functions.windows import window_index, window_start_end
+from roadtime.operators.traffic import link_window_counts
 
 
 def test_clock_text(spark):
@@ -65,3 +66,14 @@ def test_windows_are_epoch_aligned_and_half_open(spark):
     start, end = window_start_end(idx, 100)
     rows = df.select(F.unix_micros(start).alias("s"), F.unix_micros(end).alias("e")).collect()
     assert [(r.s // 10**6, r.e // 10**6) for r in rows] == [(0, 100), (0, 100), (100, 200), (-100, 0)]
+
+
+def test_white_space_around_numbers_is_ignored(spark):
+    rows = spark.createDataFrame([("\t7.5\r\n",), (" 1e2\x0b",), ("1 2",), ("\t",)], "text string")
+    assert [r[0] for r in rows.select(parse_number("text")).collect()] == [7.5, 100.0, None, None]
+
+
+def test_times_beyond_timestamps_have_no_window(spark):
+    rows = [(1, "a", 5.0, 0.0, leave) for leave in (5.0, float("inf"), float("-inf"), 1e15, float("nan"), None)]
+    traversals = spark.createDataFrame(rows, "link_id long, vehicle_id string, travel_time double, enter_time double, leave_time double")
+    assert [r.n_rows for r in link_window_counts(traversals).collect()] == [1]

@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import Normalizer, VectorAssembler
@@ -60,10 +62,11 @@ def test_model_jobs_on_small_tables(spark, sf_small):
     assert scored.where(F.col("Predictedtravel_time").isNull()).count() == 0
 
 
-def test_whole_network_run_stores_its_tables(spark, sf_small, scratch_dir):
+def test_whole_network_run_stores_its_tables(spark, sf_small, scratch_dir, caplog):
     from roadtime.plans import models
     out = f"{scratch_dir}/run"
-    report = models.run_network_job(spark, sf_small, out)
+    with caplog.at_level("INFO", "roadtime"):
+        report = models.run_network_job(spark, sf_small, out, single_file=True)
     assert report.aggregate_path.endswith("link_stats_5_aggregated_300s")
     assert len(spark.read.parquet(f"{out}/link_metadata").columns) == 1 + 5 + 6 + 300 + 5
     assert len(spark.read.parquet(f"{out}/traversal_features").columns) == 66
@@ -72,6 +75,18 @@ def test_whole_network_run_stores_its_tables(spark, sf_small, scratch_dir):
     assert m.n == report.scored.count() and m.rmse ** 2 == pytest.approx(m.mse)
     assert report.worst.count() == min(10, m.n)
     assert report.importances.agg(F.sum("importance")).first()[0] == pytest.approx(1.0)
+    assert f"training table: {report.row_count} rows" in caplog.messages
+    assert any(m.startswith("largest importances: ") for m in caplog.messages)
+    assert len([f for f in os.listdir(report.aggregate_path) if f.startswith("part-")]) == 1
+    assert spark.read.parquet(f"{out}/report/preview").count() == min(50, m.n)
+    errors = {}
+    for r in spark.read.parquet(f"{out}/report/errors").orderBy("ranking", "rank").collect():
+        assert len(r.features) == 366 and r.absErr == pytest.approx(abs(r.travel_time - r.Predictedtravel_time))
+        errors.setdefault(r.ranking, []).append((r.link_id, r.window_start))
+    scored = report.scored.collect()
+    orders = {"worst": lambda r: -r.absErr, "best": lambda r: r.absErr, "overpredicted": lambda r: -np.inf if r.percentErr is None else r.percentErr,
+              "underpredicted": lambda r: np.inf if r.percentErr is None else -r.percentErr}
+    assert errors == {name: [(r.link_id, r.window_start) for r in sorted(scored, key=lambda r: (order(r), r.link_id, r.window_start))[:10]] for name, order in orders.items()}
     with pytest.raises(FileExistsError):
         models.run_network_job(spark, sf_small, out)
 
