@@ -13,8 +13,7 @@ Sub-packages:
 * ``functions``  column expressions (windows, text parsing, clock text, flags)
 * ``operators``  reusable DataFrame operators (windows, network graph,
                  occupancy, data quality, cohorts, scoring, sketches)
-* ``models``     splits, feature vectors, MLlib learners, per-link learners,
-                 importances
+* ``models``     feature vectors, MLlib learners, importances
 * ``plans``      end-to-end jobs, one function per job
 * ``streaming``  Structured Streaming and incremental versions of the jobs
 """

@@ -1,2 +1 @@
-"""Model training, scoring and explanation on MLlib, plus a per-link learner
-that trains one small model per link inside grouped tasks."""
+"""Model training, scoring and explanation on MLlib."""

@@ -11,6 +11,8 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtime.session import cut_lineage
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -67,15 +69,16 @@ def column_pipeline(columns: list[str], estimator, normalize: bool = False) -> P
     return Pipeline(stages=stages)
 
 
-def stable_layout(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` into one partition per core of the
-    cluster (``defaultParallelism``) and sort within them, so the learners'
-    seeded sampling (bin boundaries, for one) sees the same partitions on
-    every run and the same data gives the same model. MLlib's tree learners
-    run one pass per tree level, so more partitions than cores only add
-    scheduling work."""
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(n, *keys).sortWithinPartitions(*keys)
+def stable_layout(df: DataFrame, keys: list[str], partition_rows: int = 20_000) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` and sort within the partitions.
+
+    The learners' seeded sampling (bin boundaries, for one) depends on the
+    partitions. Their number follows from the rows alone, so the same data gives
+    the same model on every run and cluster, and a partition stays small however
+    many rows there are. ``df`` is stored first, since counting would compute it
+    once more."""
+    df = cut_lineage(df)
+    return df.repartition(max(8, -(-df.count() // partition_rows)), *keys).sortWithinPartitions(*keys)
 
 
 def last_stage(model: PipelineModel):

@@ -52,3 +52,18 @@ def test_batches_without_usable_rows_leave_an_empty_table(spark, scratch_dir):
     so.upsert_occupancy_batch(batch, f"{scratch_dir}/o", 0)
     assert sw.read_window_aggregate(spark, f"{scratch_dir}/w").count() == sw.read_hourly_profile(spark, f"{scratch_dir}/w").count() == 0
     assert so.read_occupancy(spark, f"{scratch_dir}/o").count() == 0
+
+
+def test_stays_without_end_count_whenever_rows_arrive(spark, scratch_dir):
+    inf, day = float("inf"), 86400.0
+    # Made-up stays: some last for years or never end, some begin before all time.
+    batches = [[(1, "a", 1.0, 40 * day, 40 * day + 9), (1, "b", 1.0, day, day + 9)],
+               [(1, "c", 1.0, 0.0, 1.7e9), (1, "d", 1.0, 5.0, inf), (2, "e", 1.0, -inf, inf)],
+               [(1, "f", 1.0, 90 * day, 90 * day + 1), (2, "g", 1.0, 3 * day, 3 * day), (1, "h", 1.0, 2e9, 2e9 + 1), (1, "i", 1.0, inf, inf)],
+               [(1, "j", 1.0, 39 * day, 41 * day)]]
+    for k in (0, 1, 1, 2, 3):
+        so.upsert_occupancy_batch(spark.createDataFrame(batches[k], SCHEMA), scratch_dir, k)
+    rows = sum(batches, [])
+    found = {r.vehicle_id: r.vehicles_on_road for r in so.read_occupancy(spark, scratch_dir).collect()}
+    assert found == {v: sum(n == link and b <= enter < e for n, u, _, b, e in rows if u != v) for link, v, _, enter, _ in rows}
+    assert len(os.listdir(f"{scratch_dir}/log")) < 40
