@@ -1,7 +1,8 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from roadtime.llm.neighbours import nearest_vectors
+from roadtime.llm.neighbours import choose_curves, nearest_vectors
 from roadtime.llm.preferences import TURNS, format_preferences
 
 
@@ -13,8 +14,10 @@ def nearest(spark, rows):
     return found
 
 
-def test_recall_against_brute_force(spark):
-    vectors = np.random.default_rng(8).normal(size=(2000, 32))
+@pytest.mark.parametrize("spread", [0, 0.5, 1.5])
+def test_recall_against_brute_force(spark, spread):
+    random = np.random.default_rng(8)
+    vectors = random.normal(size=(2000, 32)) * np.exp(spread * random.normal(size=(2000, 1)))
     found, hit = nearest(spark, [(i, v.tolist()) for i, v in enumerate(vectors)]), 0
     for q in range(0, 2000, 20):
         score = vectors @ vectors[q]
@@ -24,6 +27,25 @@ def test_recall_against_brute_force(spark):
     assert hit / 2000 >= 0.9
 
 
+def test_clusters_need_few_comparisons():
+    random = np.random.default_rng(9)
+    vectors = random.normal(size=(100, 32))[random.integers(0, 100, 8000)] + 0.1 * random.normal(size=(8000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    curves, cells = choose_curves(vectors, 1.0, k=20, curves=4, reach=2, most_cells=200, recall=0.93, seed=3)
+    assert len(curves) * 5 / cells < 0.2
+
+
+def test_one_vector_may_be_far_longer_than_all_others(spark):
+    vectors = np.random.default_rng(4).normal(size=(1000, 8))
+    vectors[7] *= 1e200
+    found, hit = nearest(spark, [(i, v.tolist()) for i, v in enumerate(vectors)]), 0
+    for q in range(0, 1000, 20):
+        score = vectors @ vectors[q]
+        score[q] = -np.inf
+        hit += len(set(np.argsort(-score)[:20]) & {i for i, _ in found[q]})
+    assert hit / 1000 >= 0.9
+
+
 def test_copies_and_unusable_vectors(spark):
     odd = [(100, None), (120, [0.0, 0.0]), (140, [1.0, None]), (160, [1.0, float("nan")]), (180, [float("inf"), 1.0]), (200, [1.0])]
     found = nearest(spark, [(i, [1.0, 2.0]) for i in range(90)] + odd)
