@@ -5,10 +5,15 @@ item (or the whole item, if it is shorter than a window). For every group of
 test strings of one length a shift table over pairs of words says how far the
 search may jump, a bucket per last word pair holds the strings that can end
 there, and a word-by-word comparison confirms each occurrence.
+
+Spark tasks cut the benchmark into test strings, merge equal ones and compile
+them into search tables of bounded size. Documents are searched with one of these
+at a time.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,12 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtime.llm.repeats import stored
 from roadtime.llm.text import LOWER, NOT_ALPHANUMERIC, SpanHashes, packed, packed_schema, text_blocks, unpacked, word_spans
 from roadtime.sources.tables import table_path
 
 #: Words that one search position walks through; long texts are searched at
 #: many positions at once.
 LANE_WORDS = 256
+#: Most bits of a word pair's place in a shift table (one byte each).
+SHIFT_BITS = 22
+#: Test strings that a task writes at once.
+STRING_ROWS = 20_000
 
 
 def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -40,8 +50,8 @@ class TestStrings:
     def __init__(self, strings: np.ndarray, items: list[list[str]]):
         self.length = strings.shape[1]
         self.block = min(2, self.length)
-        self.mask = (1 << max(12, int(strings.size * 8).bit_length())) - 1
-        self.shifts = np.full(self.mask + 1, self.length - self.block + 1, np.int32)
+        self.mask = (1 << min(SHIFT_BITS, max(12, int(strings.size * 8).bit_length()))) - 1
+        self.shifts = np.full(self.mask + 1, self.length - self.block + 1, np.min_scalar_type(self.length))
         for end in range(self.block, self.length + 1):
             np.minimum.at(self.shifts, self._slot(strings, np.full(len(strings), end)), self.length - end)
         last = self._slot(strings, np.full(len(strings), self.length))
@@ -87,37 +97,50 @@ class TestStrings:
         return (np.concatenate(hits), np.concatenate(strings)) if hits else (np.zeros(0, int), np.zeros(0, int))
 
 
-def _compile(items: list[tuple[str | None, str | None]], window: int) -> tuple[np.ndarray, list[TestStrings]]:
-    """The vocabulary (sorted word hashes) and the search tables of a block of items."""
-    windows: dict[int, dict[tuple[int, ...], set[str]]] = {}
-    texts = []
-    for first, hashes, row_ends in _words(pa.array([text for _, text in items], pa.string())):
-        for k, (start, end) in enumerate(zip([0, *row_ends[:-1]], row_ends)):
-            texts.append((items[first + k][0], hashes[start:end]))
-    vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *(words for _, words in texts)]))
-    for item, words in texts:
-        numbers = (np.searchsorted(vocabulary, words) + 1).tolist()
-        length = min(window, len(numbers))
-        for k in range(len(numbers) - length + 1 if length else 0):
-            owners = windows.setdefault(length, {}).setdefault(tuple(numbers[k:k + length]), set())
-            owners.update([] if item is None else [item])
-    return vocabulary, [TestStrings(np.array(list(w), np.int64), [sorted(x) for x in w.values()])
-                        for _, w in sorted(windows.items())]
-
-
-def _item_blocks(benchmark: DataFrame, item_column: str, text_column: str, block_bytes: int):
-    block, size = [], 0
-    for item, text in benchmark.select(F.col(item_column).cast("string"), text_column).toLocalIterator():
-        block.append((item, text))
-        size += len(text or "")
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-    yield block
-
-
-def _search(vocabulary: np.ndarray, groups: list[TestStrings]) -> Callable:
+def _test_strings(window: int) -> Callable:
+    """The word hashes of every window of each item, or of a whole shorter item."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, hashes, row_ends in _words(batch.column("text")):
+                for k, (start, end) in enumerate(zip([0, *row_ends[:-1]], row_ends)):
+                    length = min(window, int(end - start))
+                    windows = np.lib.stride_tricks.sliding_window_view(hashes[start:end].view(np.int64), length) if length else np.zeros((0, 1))
+                    for at in range(0, len(windows), STRING_ROWS):
+                        some = windows[at:at + STRING_ROWS]
+                        words = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * length), pa.array(some.ravel()))
+                        item = pa.repeat(batch.column("item")[first + k], len(some))
+                        yield pa.RecordBatch.from_arrays([item, words], ["item", "words"])
+    return cut
+
+
+def _compile(strings: pa.Table) -> pa.Table:
+    """The vocabulary (sorted word hashes) and the search tables of a block of test strings."""
+    words, items = strings["words"].combine_chunks(), strings["items"].to_pylist()
+    length = words.value_lengths().to_numpy()
+    vocabulary, numbers = np.unique(words.flatten().to_numpy().view(np.uint64), return_inverse=True)
+    starts, groups = np.cumsum(length) - length, []
+    for size in np.unique(length):
+        rows = np.flatnonzero(length == size)
+        groups.append(TestStrings((numbers[starts[rows, None] + np.arange(size)] + 1).astype(np.int32), [items[i] for i in rows]))
+    return pa.table({"block": strings["block"][:1], "tables": pa.array([pickle.dumps((vocabulary, groups))], pa.binary())})
+
+
+def _search_tables(benchmark: DataFrame, item_column: str, text_column: str, window: int, block_bytes: int) -> Iterator[bytes]:
+    """Stored search tables, one block of test strings after the other; at least one, maybe empty."""
+    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(text_column).cast("string").alias("text"))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, -(-size // block_bytes))
+    strings = (items.mapInArrow(_test_strings(window), "item string, words array<long>").groupBy("words")
+               .agg(F.collect_set("item").alias("items")).withColumn("block", F.pmod(F.xxhash64("words"), F.lit(blocks))))
+    tables = stored(strings.groupBy("block").applyInArrow(_compile, "block long, tables binary"))
+    for block in range(blocks):
+        found = tables.where(F.col("block") == block).first()
+        yield bytes(found["tables"]) if found else pickle.dumps((np.zeros(0, np.uint64), []))
+
+
+def _search(tables: bytes) -> Callable:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, groups = pickle.loads(tables)
         for batch in batches:
             hit_words, n_words, n_hit, items = [], [], [], []
             known_bits, known_items = batch.column("hit_words").to_pylist(), batch.column("items").to_pylist()
@@ -158,9 +181,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, *, id_column:
     of an item, or of a whole item that is shorter. A document is contaminated
     if it has hit words and they are at least ``min_share`` of its words.
 
-    The search tables hold ``block_bytes`` of benchmark text at most; a larger
-    benchmark is searched block after block in the same pass over the
-    documents. Null or empty texts have no words and no hits. An item without
+    Search tables are made for about ``block_bytes`` of benchmark text at a time. A
+    larger benchmark takes several passes over the documents, which are stored
+    with what was found in between. Null or empty texts have no words and no hits. An item without
     an id marks words but isn't listed. Repeated rows give repeated results, an
     empty benchmark gives clean documents, and the added columns replace columns
     of the same names.
@@ -169,8 +192,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, *, id_column:
     docs = packed(documents, id_column, text_column, added)
     found = docs.withColumns({"items": F.lit(None).cast("array<string>"), "hit_words": F.lit(None).cast("binary")})
     schema = packed_schema(docs, "n_words long, n_hit long, items array<string>, hit_words binary")
-    for block in _item_blocks(benchmark, item_column, item_text_column, block_bytes):
-        found = found.mapInArrow(_search(*_compile(block, window)), schema)
+    for number, tables in enumerate(_search_tables(benchmark, item_column, item_text_column, window, block_bytes)):
+        found = (stored(found, "zstd") if number else found).mapInArrow(_search(tables), schema)
     found = found.withColumn("contaminated", (F.col("n_hit") > 0) & (F.try_divide("n_hit", "n_words") >= min_share))
     return unpacked(found, documents, id_column, text_column, added)
 
