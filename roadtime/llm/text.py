@@ -92,11 +92,14 @@ class SpanHashes:
 def packed(documents: DataFrame, id_column: str, text_column: str, added: tuple[str, ...]) -> DataFrame:
     """Rows (id, text, rest), ``rest`` holding the other columns as they are.
 
-    Columns with the names in ``added`` are left out: results replace them.
+    Columns with the names in ``added``, in upper or lower case, are left out:
+    results replace them. A filler that no column is named like keeps ``rest``
+    from being empty.
     """
-    others = [F.col(f"`{c}`") for c in documents.columns if c not in (id_column, text_column, *added)]
+    others = [F.col(f"`{c}`") for c in documents.columns if c not in (id_column, text_column) and c.lower() not in added]
+    filler = "_" * (1 + max(map(len, documents.columns)))
     return documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").cast("string").alias("text"),
-                            F.struct(F.lit(0).alias("_"), *others).alias("rest"))
+                            F.struct(F.lit(0).alias(filler), *others).alias("rest"))
 
 
 def packed_schema(rows: DataFrame, added: str) -> StructType:
@@ -107,4 +110,4 @@ def packed_schema(rows: DataFrame, added: str) -> StructType:
 def unpacked(rows: DataFrame, documents: DataFrame, id_column: str, text_column: str, added: tuple[str, ...]) -> DataFrame:
     """The columns of ``documents`` in their order, then the added ones."""
     own = {id_column: "id", text_column: "text"}
-    return rows.select(*(F.col(own[c]).alias(c) if c in own else F.col(f"rest.`{c}`") for c in documents.columns if c not in added), *added)
+    return rows.select(*(F.col(own[c]).alias(c) if c in own else F.col(f"rest.`{c}`") for c in documents.columns if c.lower() not in added), *added)

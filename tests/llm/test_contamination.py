@@ -44,3 +44,10 @@ def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert not find_contamination(documents, nothing).first().contaminated
     assert find_contamination(documents.limit(0), nothing).count() == 0
+
+
+def test_columns_named_like_added_ones(spark):
+    documents = spark.createDataFrame([(1, "a b", 5, 6, 7)], "doc_id long, text string, _ int, N_Hit int, `a.b` int")
+    found = find_contamination(documents, spark.createDataFrame([("x", "b")], "item_id string, text string"))
+    assert found.columns == ["doc_id", "text", "_", "a.b", "n_words", "n_hit", "items", "contaminated"]
+    assert tuple(found.first()) == (1, "a b", 5, 7, 2, 1, ["x"], True)
