@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtime.llm.hilbert import hilbert_keys
@@ -66,6 +66,15 @@ def fit_curves(sample: np.ndarray, curves: int, cells: int, seed: int) -> list[C
     return found
 
 
+def _length(vector: str) -> Column:
+    """Length of a vector, taken relative to its largest number m so that no square overflows.
+
+    The outer transform computes m once, not again for every number.
+    """
+    largest = F.array(F.array_max(F.transform(vector, F.abs)))
+    return F.transform(largest, lambda m: m * F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / m) * (x / m))))[0]
+
+
 def _on_sphere(vectors: np.ndarray, longest: float, listed: np.ndarray) -> np.ndarray:
     """Points of length one: listed vectors with a further coordinate, queries stretched."""
     points = vectors / np.where(listed, longest, np.abs(vectors).max(1))[:, None]
@@ -166,9 +175,7 @@ def nearest_vectors(vectors: DataFrame, is_query, *, id_column: str = "vec_id",
 
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), is_query.alias("query"))
     rows = rows.where(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull()).dropDuplicates(["id"])
-    largest = F.array_max(F.transform("vector", F.abs))
-    length = largest * F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x / largest, F.lit(2.0))))
-    common = (rows.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("rows"), F.count_if("query").alias("queries"), F.max(length).alias("longest"))
+    common = (rows.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("rows"), F.count_if("query").alias("queries"), F.max(_length("vector")).alias("longest"))
               .orderBy(F.desc("rows"), "n").first())
     if common is None:
         return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias(id_column), F.lit(0.0).alias("score")).limit(0)
