@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from roadtime.llm.chains import viterbi
 from roadtime.llm.language import fit_languages, identify_languages
 from roadtime.llm.quality import fit_lines, score_quality
@@ -28,13 +30,14 @@ def test_languages_and_mixed_text(spark):
     assert identify_languages(docs.limit(0), fit_languages(spark.createDataFrame([], "text string, lang string"))).count() == 0
 
 
-def test_viterbi_equals_brute_force():
+@pytest.mark.parametrize("piece", [1024, 4, 1])
+def test_viterbi_equals_brute_force(piece):
     import itertools
 
     import numpy as np
     scores = np.random.default_rng(6).normal(size=(11, 3))
     ends = np.array([0, 6, 6, 11])
-    labels = viterbi(scores, ends, 0.7)
+    labels = viterbi(scores, ends, 0.7, piece)
     for a, b in ((0, 6), (6, 11)):
         def value(path):
             return scores[np.arange(a, b), path].sum() - 0.7 * np.count_nonzero(np.diff(path))
