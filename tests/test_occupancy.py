@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from roadtime.operators import network as nw
 from roadtime.operators import occupancy as oc
+from roadtime.operators import neighbour_traffic as nt
 from roadtime.operators.neighbour_traffic import _slices
 
 TRAV = "link_id bigint, vehicle_id string, travel_time double, enter_time double, leave_time double"
@@ -126,6 +127,25 @@ def test_more_traffic_makes_more_slices_not_larger_ones(spark):
     assert max(largest) <= 1500
 
 
+def test_areas_name_little_traffic_twice(spark):
+    """Two long roads whose link ids alternate: ranges of ids would name nearly every link several times."""
+    rows = [(i, (i % 2) * 10**6 + i, (i % 2) * 10**6 + i + 2, 50.0, 1.0, 1.0, 1.0, 5.0) for i in range(800)]
+    nbrs = nw.link_neighbours(spark.createDataFrame(rows, LINKS), 5).localCheckpoint()
+    areas = nt.compact_areas(nbrs, 50).localCheckpoint()
+    assert areas.count() == areas.select("link_id").distinct().count() == 800
+    named = nbrs.join(areas, "link_id").select("area", "neighbour_id").distinct().count()
+    assert named < 2 * 800
+
+
+def test_lookups_go_on_while_nothing_moves(spark, monkeypatch):
+    """Lookups are answered a few at a time, some without any event since the last."""
+    monkeypatch.setattr(nt, "CHUNK_LOOKUPS", 1)
+    rows = [(1, "a", 100.0, 0.0, 100.0), (2, "b", 0.0, 50.0, 50.0), (2, "c", 0.0, 60.0, 60.0), (3, "d", 5.0, 200.0, 205.0)]
+    nbrs = nw.link_neighbours(_network(spark), 1)
+    got = {r.vehicle_id: r.neighbour_veh for r in oc.traversal_features(spark.createDataFrame(rows, TRAV), nbrs, 1, totals_only=True).collect()}
+    assert got == {"a": [0.0, 0.0], "b": [0.0, 1.0], "c": [0.0, 1.0], "d": [0.0, 0.0]}
+
+
 def test_buckets_do_not_change_results(spark):
     rows = random_rows(3, n=200, links=(1, 2, 3, 4, 5))
     nbrs = nw.link_neighbours(_network(spark), 5)
