@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtime.functions.windows import has_window, window_index
+from roadtime.session import written
 
 _WHOLE = r"^[+-]?[0-9]+$"
 
@@ -44,12 +45,14 @@ def restrict_to_links(df: DataFrame, ids: DataFrame) -> DataFrame:
 def cap_per_link(df: DataFrame, n: int = 5000, order_col: str = "window_start") -> DataFrame:
     """At most n rows per link, the earliest ``order_col`` first.
 
-    A per-link top-n window: the sort happens within each link's partition,
-    which holds link-window rows (bounded by the time span over the window
-    length), not raw traversals.
+    Only rows of links that have more than n are shuffled and sorted, link by
+    link. ``df`` is read three times, so it should be stored.
     """
+    over = written(df.groupBy(F.col("link_id").alias("_over")).agg(F.count("*").alias("_n")).where(F.col("_n") > n).select("_over"), "busy-links")
+    is_over = df["link_id"].eqNullSafe(over["_over"])
     w = Window.partitionBy("link_id").orderBy(F.col(order_col).asc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    capped = df.join(over, is_over, "left_semi").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    return df.join(over, is_over, "left_anti").unionByName(capped)
 
 
 def cohort_coverage(ids: DataFrame, links: DataFrame, traversals: DataFrame, seconds: int | float = 300) -> DataFrame:

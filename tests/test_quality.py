@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from roadtime.operators import cohort as co
@@ -116,3 +117,11 @@ def test_cohort_list_from_a_text_file(spark, scratch_dir):
         f.write("31\r\n80442\r\n 71\r\n31")
     ids = co.parse_link_ids(read_cohort_lines(spark, path, fmt="text"))
     assert sorted(r.link_id for r in ids.collect()) == [31, 71, 80442]
+
+
+def test_links_under_the_cap_are_not_shuffled(spark):
+    rows = [(1, i) for i in range(5)] + [(k, i) for k in range(2, 20) for i in range(2)] + [(None, i) for i in range(4)]
+    df = spark.createDataFrame(rows, "link_id bigint, window_start int").repartition(5).withColumn("part", F.spark_partition_id()).localCheckpoint()
+    capped = co.cap_per_link(df, 3).withColumn("now", F.spark_partition_id()).collect()
+    assert sorted((r.link_id or 0, r.window_start) for r in capped) == sorted((k or 0, i) for k, i in rows if i < 3)
+    assert all(r.part == r.now for r in capped if r.link_id in range(2, 20))
