@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,3 +170,22 @@ def test_far_off_times_count_like_any_other(spark):
     rows = [(1, "a", 10.0, 0.0, 1e13), (1, "b", 15.0, 5.0, float("inf")), (1, "c", 5.0, 1e12, 2e12)]
     got = {r.vehicle_id: r.vehicles_on_road for r in oc.link_occupancy(spark.createDataFrame(rows, TRAV)).collect()}
     assert got == {"a": 0.0, "b": 1.0, "c": 2.0}
+
+
+def test_features_can_leave_out_the_vehicles(spark):
+    rows = spark.createDataFrame(random_rows(7, n=200, links=(1, 2, 3, 4, 5)), TRAV)
+    nbrs = nw.link_neighbours(_network(spark), 5)
+    named = oc.traversal_features(rows, nbrs, 5, bucket_seconds=7, slice_rows=60).drop("vehicle_id")
+    unnamed = oc.traversal_features(rows, nbrs, 5, bucket_seconds=7, slice_rows=60, vehicles=False)
+    assert named.exceptAll(unnamed).count() == 0 and unnamed.exceptAll(named).count() == 0
+
+
+def test_a_stay_within_a_slice_is_one_row():
+    """A stay has both of its times in one row, or only the one that lies in the slice."""
+    stays = pa.table({"link_id": [1, 1, 2], "enter_time": [0.0, None, None], "leave_time": [9.0, 4.0, None], "net": pa.array([None, None, 2], pa.int32()),
+                      "neighbours": pa.array([None] * 3, pa.string()), "sizes": pa.array([None] * 3, pa.string())})
+    lists = pa.table({"link_id": [1], "enter_time": pa.array([None], pa.float64()), "leave_time": pa.array([None], pa.float64()), "net": pa.array([None], pa.int32()),
+                      "neighbours": ["2"], "sizes": ["1,0"]})
+    lookups = pa.table({"area": [0, 0], "slice": [0, 0], "link_id": [1, 1], "t": [0.0, 5.0]})
+    got = nt.area_stats(pa.concat_tables([stays, lists]), lookups, 2, totals_only=True)
+    assert got["occupied"].to_pylist() == [1.0, 0.0] and got["neighbour_veh"].to_pylist() == [[2.0, 0.0], [2.0, 0.0]]
