@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -189,3 +190,9 @@ def test_a_stay_within_a_slice_is_one_row():
     lookups = pa.table({"area": [0, 0], "slice": [0, 0], "link_id": [1, 1], "t": [0.0, 5.0]})
     got = nt.area_stats(pa.concat_tables([stays, lists]), lookups, 2, totals_only=True)
     assert got["occupied"].to_pylist() == [1.0, 0.0] and got["neighbour_veh"].to_pylist() == [[2.0, 0.0], [2.0, 0.0]]
+
+
+def test_enters_are_not_summed_apart_from_their_rows(spark):
+    """Own occupancy sends each row once with its enter; a sum per link and moment would send it once more."""
+    plan = oc.link_occupancy(spark.createDataFrame(random_rows(8, n=50), TRAV))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(link_id#\d+L?, time#", plan)
