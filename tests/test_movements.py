@@ -75,3 +75,12 @@ def test_episodes_end_at_gaps_and_free_windows(spark):
     got = tr.congestion_episodes(spark.createDataFrame(rows, VISITS), network(spark))
     got = got.select(F.unix_seconds("episode_start"), F.unix_seconds("episode_end"), "n_windows", "peak_ratio", "mean_ratio")
     assert sorted(map(tuple, got.collect())) == [(0, 600, 2, 4.0, 3.0), (900, 1200, 1, 3.0, 3.0), (1500, 1800, 1, 2.0, 2.0)]
+
+
+def test_visits_are_dealt_by_node_only(spark):
+    """A departure is not sent once for every link that it could lead to."""
+    traversals = spark.createDataFrame([(1, "a", 5.0, 0.0, 5.0)], "link_id long, vehicle_id string, travel_time double, enter_time double, leave_time double")
+    links = spark.createDataFrame([(1, 10, 20), (2, 20, 30)], "link_id long, from_node long, to_node long")
+    plan = trips.turn_flows(traversals, links)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "vehicle_id" in line.split("),")[0]]
+    assert len(dealt) == 2 and all("hashpartitioning(node#" in line for line in dealt)
