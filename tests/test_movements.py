@@ -84,3 +84,9 @@ def test_visits_are_dealt_by_node_only(spark):
     plan = trips.turn_flows(traversals, links)._jdf.queryExecution().executedPlan().toString()
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "vehicle_id" in line.split("),")[0]]
     assert len(dealt) == 2 and all("hashpartitioning(node#" in line for line in dealt)
+
+
+def test_trips_are_dealt_by_vehicle_once(spark):
+    visits = spark.createDataFrame([(1, "a", 1.0, 0.0, 10.0)], VISITS)
+    plan = trips.trip_summaries(visits, network(spark).hint("broadcast"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
