@@ -1,10 +1,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from roadtime.operators import training as tn
+from roadtime.plans import features, models
 from roadtime.schema import feature_names, window_stat_names
+from roadtime.session import written
 
 
 def test_split_is_repeatable_and_near_share(spark):
@@ -51,3 +54,13 @@ def test_feature_order():
     assert len(names) == 366
     assert (names[0], names[55], names[66], names[365]) == (
         "min_vehicles_on_road", "length", "L1_TotalLength_OutLinks", "L5_StdFreeSpeed_InLinks")
+
+
+def test_rows_of_a_link_are_stored_together_with_its_features_once(spark, sf_small):
+    aggregate, metadata = (written(part) for part in features.training_parts(spark, sf_small))
+    prepared = models.prepared_rows(aggregate, metadata)
+    places = prepared.select("link_id", F.spark_partition_id().alias("place")).distinct()
+    assert places.count() == places.select("link_id").distinct().count() > 8
+    direct = tn.feature_vectors(tn.labelled(tn.training_table(aggregate, metadata)))
+    again = prepared.select("link_id", "window_start", "travel_time", vector_to_array("features_vec").alias("features"))
+    assert again.exceptAll(direct).count() == 0 and again.count() == direct.count() > 0
