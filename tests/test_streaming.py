@@ -67,3 +67,12 @@ def test_stays_without_end_count_whenever_rows_arrive(spark, scratch_dir):
     found = {r.vehicle_id: r.vehicles_on_road for r in so.read_occupancy(spark, scratch_dir).collect()}
     assert found == {v: sum(n == link and b <= enter < e for n, u, _, b, e in rows if u != v) for link, v, _, enter, _ in rows}
     assert len(os.listdir(f"{scratch_dir}/log")) < 40
+
+
+def test_streamed_stays_are_counted_without_building_a_text_key(spark):
+    from roadtime.streaming.occupancy import log_entries, occupancy_table
+    rows = spark.createDataFrame([(1, "a", 5.0, 0.0, 9.0), (1, "b", 5.0, 4.0, 9.0)], "link_id long, vehicle_id string, travel_time double, enter_time double, leave_time double")
+    logged = spark.createDataFrame(log_entries(rows).collect(), log_entries(rows).schema)
+    counted = occupancy_table(spark, "unused").compact(logged)
+    assert "concat_ws" not in counted._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.vehicle_id, r.vehicles_on_road) for r in counted.collect()) == [("a", 0.0), ("b", 1.0)]
